@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.functions import times
+from voltframe.functions import numbers, times
 from voltframe.operators import resample
 
 
 def area_price_rows(rows: DataFrame, areas: DataFrame) -> DataFrame:
     """Price rows of each area: map code equal to the area code exactly, time parsed as UTC."""
-    return (rows.select("map_code", "price", times.parse_utc_text("datetime_utc").alias("instant"))
+    return (rows.select("map_code", numbers.nan_to_null("price").alias("price"),
+                        times.parse_utc_text("datetime_utc").alias("instant"))
                 .where(F.col("instant").isNotNull())
                 .join(areas.select(F.col("area_code").alias("map_code"), "tz"), "map_code")
                 .withColumnRenamed("map_code", "area_code"))
