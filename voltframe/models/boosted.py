@@ -1,0 +1,62 @@
+"""Gradient-boosted tree price models with absolute loss.
+
+MLlib's boosting takes steps in label units, so with absolute loss on raw
+prices it barely moves.  The label is centred and divided by its deviation
+before fitting and the prediction is mapped back afterwards; both steps
+are stages of the saved pipeline.  Missing inputs at scoring time take
+their fitting means (MLlib trees cannot route nulls).
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame
+
+from voltframe.models import scaling
+
+# Production preset: depth-wise trees, absolute loss, row and feature sampling, seed 42.
+BOOSTED_PARAMS = {"maxIter": 40, "maxDepth": 5, "stepSize": 0.1, "subsamplingRate": 0.8,
+                  "featureSubsetStrategy": "0.8", "minInstancesPerNode": 5, "seed": 42}
+# Leaf-budget preset: a bounded leaf count (31 leaves) caps depth at floor(log2(31)) = 4,
+# with a minimum gain standing in for the leaf penalties.
+LEAF_BUDGET_PARAMS = {"num_leaves": 31, "maxIter": 40, "stepSize": 0.1, "subsamplingRate": 0.7,
+                      "featureSubsetStrategy": "0.7", "minInstancesPerNode": 10, "minInfoGain": 1e-4, "seed": 42}
+
+
+def depth_for_leaves(num_leaves: int) -> int:
+    """Deepest depth-wise tree whose leaves fit the budget."""
+    return max(1, int(math.floor(math.log2(max(num_leaves, 2)))))
+
+
+def gbt_params(params: dict) -> dict:
+    p = dict(params)
+    if "num_leaves" in p:
+        leaves = p.pop("num_leaves")
+        p["maxDepth"] = min(p.get("maxDepth", 30), depth_for_leaves(leaves))
+    return p
+
+
+def fit_boosted(rows: DataFrame, features: Sequence[str], label: str, params: dict | None = None) -> PipelineModel:
+    """Fits the boosted price model on ``rows``; the pipeline outputs ``pred``."""
+    params = gbt_params(params or BOOSTED_PARAMS)
+    stats = scaling.fit_statistics(rows, features, label)
+    m, s = stats["mean"][label], stats["std"][label]
+    stages = [
+        scaling.fill_stage(stats, features),
+        SQLTransformer(statement=f"SELECT *, (`{label}` - {scaling._lit(m)}) / {scaling._lit(s)} AS _label_z "
+                                 "FROM __THIS__"),
+        VectorAssembler(inputCols=[f"{c}_in" for c in features], outputCol="raw_features"),
+        GBTRegressor(featuresCol="raw_features", labelCol="_label_z", predictionCol="_pred_z",
+                     lossType="absolute", **params),
+        SQLTransformer(statement=f"SELECT *, {scaling._lit(m)} + {scaling._lit(s)} * _pred_z AS pred FROM __THIS__"),
+    ]
+    return Pipeline(stages=stages).fit(rows)
+
+
+def gbt_stage(model: PipelineModel):
+    return next(st for st in model.stages if st.__class__.__name__ == "GBTRegressionModel")

@@ -7,8 +7,6 @@ finds a complete table (marked by ``_SUCCESS``) and skips the rebuild.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,9 +74,13 @@ def fill_hourly(aligned: DataFrame) -> DataFrame:
     return fill.impute_gaps(aligned, KEYS, "ts", HOURLY_COLUMNS)
 
 
+SOURCE_TABLES = ["datasets", "areas", "sites", "grid_export_rows", "weather_obs", "price_rows",
+                 "grid_payloads", "weather_payloads", "forecast_docs"]
+
+
 def _table_path(spark: SparkSession, name: str, folder: str) -> str:
-    tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{session.checkpoint_root(spark)}/{name}/{tag}"
+    t = Tables(spark, folder)
+    return session.derived_table_path(spark, name, folder, [t.path(n) for n in SOURCE_TABLES])
 
 
 def write_or_reuse(spark: SparkSession, df_builder, path: str, schema: T.StructType, columns) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +53,42 @@ def is_local_path(path: str) -> bool:
 
 def local_exists(path: str) -> bool:
     return os.path.exists(path.replace("file:", "", 1))
+
+
+@lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """Hash of this library's source, so tables written by other code are never reused."""
+    h = hashlib.sha1()
+    root = Path(__file__).resolve().parent
+    for p in sorted(root.rglob("*.py")):
+        h.update(p.relative_to(root).as_posix().encode())
+        h.update(p.read_bytes())
+    return h.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, paths) -> str:
+    """Size and modification time of each input path, from file-system metadata only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in sorted(paths):
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if fs.exists(hp):
+            summary = fs.getContentSummary(hp)
+            parts.append(f"{p}:{summary.getLength()}:{fs.getFileStatus(hp).getModificationTime()}")
+        else:
+            parts.append(f"{p}:absent")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()
+
+
+def derived_table_path(spark: SparkSession, name: str, folder: str, inputs) -> str:
+    """Where a table derived from ``inputs`` of ``folder`` lives under the shared root.
+
+    The name carries the input fingerprint and the code fingerprint, so a
+    rerun on the same data with the same code finds and reuses it, and any
+    change of either writes a new table.
+    """
+    tag = hashlib.sha1(f"{folder.rstrip('/')}|{input_fingerprint(spark, inputs)}|{code_fingerprint()}"
+                       .encode()).hexdigest()[:20]
+    return f"{checkpoint_root(spark)}/{name}/{tag}"
