@@ -133,3 +133,10 @@ def iso_local_text(ts, tz, sep: str = "T") -> Column:
 def iso_utc_text(ts) -> Column:
     """UTC time as ``yyyy-MM-ddTHH:mm:ssZ``."""
     return F.concat(F.substring(iso_local_text(ts, F.lit("UTC")), 1, 19), F.lit("Z"))
+
+
+def parse_offset_text(text) -> Column:
+    """Instant of ``yyyy-MM-dd HH:mm:ss+hh:mm`` text (a ``T`` separator is accepted too)."""
+    t = _col(text)
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"),
+                  t.try_cast("timestamp"))

@@ -168,3 +168,28 @@ def last_rows_per_area(spark: SparkSession, folder: str, n: int = 500) -> DataFr
     from voltframe.operators import ranking
     return ranking.edge_rows(feature_table(spark, folder), KEYS, "ts", n, last=True) \
         .select("area_code", "ts", "position", "price")
+
+
+def write_table_csv(df: DataFrame, path: str) -> None:
+    """Writes rows as CSV files with a header row."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_table_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads CSV files written by ``write_table_csv`` with a declared schema."""
+    return spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)
+
+
+CSV_SCHEMA = _schema([("area_code", T.StringType()), ("ts_text", T.StringType())]
+                     + [(c, T.DoubleType()) for c in HOURLY_COLUMNS])
+
+
+def hourly_table_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the clean hourly table as CSV with local-offset times and reads it back."""
+    t = Tables(spark, folder)
+    clean = clean_hourly_table(spark, folder).join(t.areas.select("area_code", "tz"), "area_code")
+    out = clean.select("area_code", times.iso_local_text("ts", "tz", sep=" ").alias("ts_text"), *HOURLY_COLUMNS)
+    path = session.job_folder(spark, "hourly-csv")
+    write_table_csv(out, path)
+    back = read_table_csv(spark, path, CSV_SCHEMA)
+    return back.select("area_code", "ts_text", times.parse_offset_text("ts_text").alias("ts"), *HOURLY_COLUMNS)
