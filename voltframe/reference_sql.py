@@ -7,9 +7,12 @@ table names.  The tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
+import importlib
 from importlib import resources
 
 PACKAGES = ["voltframe.plans", "voltframe.models"]
+# Modules whose STATEMENTS dictionaries hold statements assembled from shared parts.
+STATEMENT_MODULES = ["voltframe.plans.hourly_sql"]
 
 
 def statements() -> dict[str, str]:
@@ -19,6 +22,8 @@ def statements() -> dict[str, str]:
         for entry in resources.files(pkg).iterdir():
             if entry.name.endswith(".sql"):
                 out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    for mod in STATEMENT_MODULES:
+        out.update(importlib.import_module(mod).STATEMENTS)
     return dict(sorted(out.items()))
 
 
