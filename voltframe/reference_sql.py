@@ -12,7 +12,7 @@ from importlib import resources
 
 PACKAGES = ["voltframe.plans", "voltframe.models"]
 # Modules whose STATEMENTS dictionaries hold statements assembled from shared parts.
-STATEMENT_MODULES = ["voltframe.plans.hourly_sql"]
+STATEMENT_MODULES = ["voltframe.plans.hourly_sql", "voltframe.plans.feeds_sql", "voltframe.streaming.streams_sql"]
 
 
 def statements() -> dict[str, str]:
