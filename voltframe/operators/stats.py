@@ -52,18 +52,25 @@ def pearson(a: str, b: str) -> F.Column:
 def correlation_matrix(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Correlation of every ordered pair of columns per key, itself included.
 
-    One aggregation computes each unordered pair once; the mirrored pairs
-    are emitted from the same value, so corr(a, b) = corr(b, a) exactly.
+    Rows are stacked once per first column, so each group (key, first
+    column) computes its row of the matrix with one aggregate per second
+    column: the work spreads over len(cols) groups per key and every
+    aggregate stays small enough for generated code.  Only pairs with the
+    first column not after the second are kept and then mirrored, so
+    corr(a, b) = corr(b, a) exactly.
     """
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = [pearson(a, b).alias(f"_c{i}") for i, (a, b) in enumerate(pairs)]
-    wide = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).groupBy(*keys).agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"_c{i}").alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), F.col(f"_c{i}").alias("corr")))
-    return wide.select(*keys, F.explode(F.array(*entries)).alias("_e")).select(*keys, "_e.*")
+    wide = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols])
+    firsts = F.explode(F.array(*[F.struct(F.lit(i).alias("ia"), F.lit(c).alias("col_a"), F.col(c).alias("_a"))
+                                 for i, c in enumerate(cols)]))
+    long = wide.select(*keys, *cols, firsts.alias("_f")).select(*keys, "_f.*", *cols)
+    row = long.groupBy(*keys, "ia", "col_a").agg(*[pearson("_a", b).alias(f"_c{j}") for j, b in enumerate(cols)])
+    cells = F.explode(F.array(*[F.struct(F.lit(j).alias("ib"), F.lit(b).alias("col_b"), F.col(f"_c{j}").alias("corr"))
+                                for j, b in enumerate(cols)]))
+    upper = row.select(*keys, "ia", "col_a", cells.alias("_e")).select(*keys, "ia", "col_a", "_e.*") \
+        .where(F.col("ia") <= F.col("ib"))
+    mirrored = upper.where(F.col("ia") < F.col("ib")).select(
+        *keys, F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr")
+    return upper.select(*keys, "col_a", "col_b", "corr").unionByName(mirrored)
 
 
 def target_correlations(df: DataFrame, keys: Sequence[str], cols: Sequence[str], target: str) -> DataFrame:

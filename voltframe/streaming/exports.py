@@ -90,10 +90,11 @@ def _latest_wins(current: DataFrame, batch: DataFrame) -> DataFrame:
     return pooled.join(latest, [*keys, "exported_at"])
 
 
-def incremental_export_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_export_upsert(spark: SparkSession, folder: str, months_per_batch: int = 3) -> DataFrame:
     """Merges export files batch by batch, in export order, into a reading table; returns hourly values.
 
-    Files are grouped into batches by the month they were exported.  Each
+    Files are grouped into batches by the months they were exported in
+    (``months_per_batch`` calendar months per batch).  Each
     merged batch is recorded in a manifest, so a restart resumes with the
     first batch not yet recorded; re-merging a batch whose manifest entry
     was lost pools identical rows and leaves every value unchanged.
@@ -103,7 +104,9 @@ def incremental_export_upsert(spark: SparkSession, folder: str) -> DataFrame:
     readings_path, manifest_path = f"{base}/readings", f"{base}/manifest"
     rows = t.grid_export_rows
     files = (rows.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
-             .withColumn("batch_key", F.date_format(times.local_date("exported_at", F.lit("UTC")), "yyyyMM").cast("int")))
+             .withColumn("_d", times.local_date("exported_at", F.lit("UTC")))
+             .withColumn("batch_key", (F.year("_d") * 12 + F.month("_d") - 1).cast("int")
+                         - F.pmod(F.year("_d") * 12 + F.month("_d") - 1, F.lit(months_per_batch)).cast("int")))
     merged = upsert.read_table(spark, manifest_path, MANIFEST_SCHEMA).select("batch").distinct()
     pending = [r.batch_key for r in files.select("batch_key").distinct()
                .join(merged.withColumnRenamed("batch", "batch_key"), "batch_key", "left_anti")
