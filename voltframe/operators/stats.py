@@ -112,9 +112,10 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins:
 
     guess = F.least(F.greatest(F.floor((F.col(value) - F.col("lo")) / F.col("w")) + 1, F.lit(1)), F.lit(bins))
     placed = v.join(bounds, list(keys)).withColumn("bin", F.when(F.col("w") > 0, guess).otherwise(F.lit(1)))
-    placed = placed.withColumn("bin", F.when((F.col("bin") > 1) & (F.col(value) < edge(F.col("bin"))),
+    wide = F.col("w") > 0
+    placed = placed.withColumn("bin", F.when(wide & (F.col("bin") > 1) & (F.col(value) < edge(F.col("bin"))),
                                              F.col("bin") - 1).otherwise(F.col("bin")))
-    placed = placed.withColumn("bin", F.when((F.col("bin") < bins) & (F.col(value) >= edge(F.col("bin") + 1)),
+    placed = placed.withColumn("bin", F.when(wide & (F.col("bin") < bins) & (F.col(value) >= edge(F.col("bin") + 1)),
                                              F.col("bin") + 1).otherwise(F.col("bin")))
     counts = placed.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
     spine = bounds.select(*keys, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
