@@ -15,12 +15,16 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.
-    Only when it is unset (a local session, as in tests) a fresh local
-    folder is created and registered as the checkpoint directory.
+    On a cluster this setting points at storage every executor can reach,
+    and a cluster session without it is refused: a folder on one machine
+    would not survive the loss of that machine.  Only a local session (as
+    in tests) without the setting gets a fresh local folder, registered as
+    the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
         root = tempfile.mkdtemp(prefix="voltframe-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
