@@ -188,6 +188,13 @@ WHERE t.split = 'test' GROUP BY t.area_code, m.train_mean""",
     "persistence_mae": FEATURE_CTES + """
 SELECT area_code, count(*)::BIGINT AS test_rows, avg(abs(price - price_lag_24)) AS mae
 FROM split WHERE split = 'test' GROUP BY ALL""",
+    "standardize_features": FEATURE_CTES + f""",
+fit AS (
+    SELECT {', '.join(f'coalesce(avg({c}), 0) AS m_{c}, coalesce(nullif(stddev_pop({c}), 0), 1) AS s_{c}' for c in FEATURES)}
+    FROM split WHERE split <> 'test'
+)
+SELECT area_code, ts, {', '.join(f'({c} - m_{c}) / s_{c} AS z_{c}' for c in FEATURES)}
+FROM split, fit""",
     "describe_signals": FEATURE_CTES + f""",
 long AS (SELECT area_code, t.column_name, t.v FROM features, LATERAL (VALUES {_stack(PROFILE)})
 SELECT area_code, column_name, count(v)::BIGINT AS n, avg(v) AS mean,
