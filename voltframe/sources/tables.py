@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from voltframe import session
+
 S, I, L, D, TS = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.TimestampType()
 
 
@@ -43,6 +45,18 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def stream_source(self, name: str) -> tuple[str, str]:
+        """Folder and file-name pattern from which a file stream picks up the table ``name``.
+
+        A table written as a directory of part files streams from that
+        directory; a table held in one file streams from the landed folder,
+        filtered to that file's name.
+        """
+        table = self.path(name)
+        if session.is_directory(self.spark, table):
+            return table, "*.parquet"
+        return self.folder, f"{name}.parquet"
+
     def __call__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 

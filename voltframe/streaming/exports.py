@@ -58,7 +58,7 @@ def stream_export_hourly_means(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly means of export readings kept current from a stream of export rows."""
     t = Tables(spark, folder)
     base = session.derived_table_path(spark, "stream_export_hourly_means", folder, [t.path("grid_export_rows")])
-    return maintain_hourly_means(spark, t.folder, "grid_export_rows.parquet", t.areas, f"{base}/table", f"{base}/checkpoint")
+    return maintain_hourly_means(spark, *t.stream_source("grid_export_rows"), t.areas, f"{base}/table", f"{base}/checkpoint")
 
 
 READING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
@@ -68,13 +68,16 @@ READING_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
 MANIFEST_SCHEMA = T.StructType([T.StructField("batch", T.IntegerType()), T.StructField("file_name", T.StringType())])
 
 
-def reading_versions(rows: DataFrame) -> DataFrame:
-    """Per reading and export time: the sum and count of numeric values and the row count."""
-    r = (rows.select("area_code", "dataset_id", "exported_at", "value",
+def reading_versions(rows: DataFrame, extra=()) -> DataFrame:
+    """Per reading and export time: the sum and count of numeric values and the row count.
+
+    ``extra`` columns are carried as further grouping keys.
+    """
+    r = (rows.select(*extra, "area_code", "dataset_id", "exported_at", "value",
                      times.parse_instant("start_time").alias("instant"))
              .where(F.col("instant").isNotNull()))
     ok = F.col("value").isNotNull() & ~F.isnan("value")
-    return (r.groupBy("area_code", "dataset_id", "instant", "exported_at")
+    return (r.groupBy(*extra, "area_code", "dataset_id", "instant", "exported_at")
              .agg(F.sum(F.when(ok, F.col("value"))).alias("total"), F.count_if(ok).alias("n_values"),
                   F.count(F.lit(1)).alias("n_rows"))
              .withColumn("month", F.date_format(times.local_date("instant", F.lit("UTC")), "yyyy-MM")))
@@ -94,28 +97,38 @@ def incremental_export_upsert(spark: SparkSession, folder: str, months_per_batch
     """Merges export files batch by batch, in export order, into a reading table; returns hourly values.
 
     Files are grouped into batches by the months they were exported in
-    (``months_per_batch`` calendar months per batch).  Each
-    merged batch is recorded in a manifest, so a restart resumes with the
-    first batch not yet recorded; re-merging a batch whose manifest entry
-    was lost pools identical rows and leaves every value unchanged.
+    (``months_per_batch`` calendar months per batch).  The raw rows are
+    read once: they are reduced to reading versions tagged with their
+    batch and written partitioned by batch, so each batch reads only its
+    own partition.  Each merged batch is recorded in a manifest, so a
+    restart resumes with the first batch not yet recorded; re-merging a
+    batch whose manifest entry was lost pools identical rows and leaves
+    every value unchanged.
     """
     t = Tables(spark, folder)
     base = session.derived_table_path(spark, "incremental_export_upsert", folder, [t.path("grid_export_rows")])
-    readings_path, manifest_path = f"{base}/readings", f"{base}/manifest"
+    staged_path, readings_path, manifest_path = f"{base}/staged", f"{base}/readings", f"{base}/manifest"
     rows = t.grid_export_rows
     files = (rows.groupBy("file_name").agg(F.max("exported_at").alias("exported_at"))
              .withColumn("_d", times.local_date("exported_at", F.lit("UTC")))
              .withColumn("batch_key", (F.year("_d") * 12 + F.month("_d") - 1).cast("int")
-                         - F.pmod(F.year("_d") * 12 + F.month("_d") - 1, F.lit(months_per_batch)).cast("int")))
-    merged = upsert.read_table(spark, manifest_path, MANIFEST_SCHEMA).select("batch").distinct()
-    pending = [r.batch_key for r in files.select("batch_key").distinct()
-               .join(merged.withColumnRenamed("batch", "batch_key"), "batch_key", "left_anti")
+                         - F.pmod(F.year("_d") * 12 + F.month("_d") - 1, F.lit(months_per_batch)).cast("int"))
+             .select("file_name", "batch_key"))
+    if not session.path_exists(spark, f"{staged_path}/_SUCCESS"):
+        tagged = rows.join(files, "file_name")
+        (reading_versions(tagged, ["batch_key"]).write.mode("overwrite").partitionBy("batch_key")
+         .parquet(staged_path))
+    staged = spark.read.schema(T.StructType([*READING_SCHEMA.fields, T.StructField("batch_key", T.IntegerType())])) \
+        .parquet(staged_path)
+    batches = staged.select("batch_key").distinct()
+    merged = upsert.read_table(spark, manifest_path, MANIFEST_SCHEMA).select(F.col("batch").alias("batch_key"))
+    pending = [r.batch_key for r in batches.join(merged.distinct(), "batch_key", "left_anti")
                .orderBy("batch_key").collect()]
     for key in pending:
-        batch_files = files.where(F.col("batch_key") == key).select("file_name")
-        batch = reading_versions(rows.join(batch_files, "file_name", "left_semi"))
+        batch = staged.where(F.col("batch_key") == key).drop("batch_key")
         upsert.upsert(spark, batch, readings_path, READING_SCHEMA, ["area_code", "month"], _latest_wins)
-        batch_files.select(F.lit(key).cast("int").alias("batch"), "file_name").write.mode("append").parquet(manifest_path)
+        files.where(F.col("batch_key") == key).select(F.col("batch_key").alias("batch"), "file_name") \
+            .write.mode("append").parquet(manifest_path)
     readings = upsert.read_table(spark, readings_path, READING_SCHEMA).join(t.areas.select("area_code", "tz"),
                                                                             "area_code")
     readings = readings.withColumn("ts", times.local_hour_start("instant", "tz")) \

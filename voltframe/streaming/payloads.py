@@ -67,7 +67,7 @@ def stream_grid_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly signal table from landed grid responses, the latest fetch revising each hour."""
     t = Tables(spark, folder)
     base = session.derived_table_path(spark, "stream_grid_payload_ingest", folder, [t.path("grid_payloads")])
-    return ingest_grid_payloads(spark, t.folder, "grid_payloads.parquet", t.areas, t.datasets, f"{base}/table",
+    return ingest_grid_payloads(spark, *t.stream_source("grid_payloads"), t.areas, t.datasets, f"{base}/table",
                                 f"{base}/skipped", f"{base}/checkpoint")
 
 
@@ -122,4 +122,4 @@ def stream_latest_forecast_docs(spark: SparkSession, folder: str) -> DataFrame:
     """The latest document per area and run date, kept current from a stream of documents."""
     t = Tables(spark, folder)
     base = session.derived_table_path(spark, "stream_latest_forecast_docs", folder, [t.path("forecast_docs")])
-    return keep_latest_documents(spark, t.folder, "forecast_docs.parquet", t.areas, f"{base}/table", f"{base}/checkpoint")
+    return keep_latest_documents(spark, *t.stream_source("forecast_docs"), t.areas, f"{base}/table", f"{base}/checkpoint")
