@@ -30,21 +30,18 @@ KERNEL_PARAMS = {"components": 48, "gamma": 1.0 / 19.0, "epsilon": 0.1, "reg": 1
 def fourier_stage(features: Sequence[str], components: int, gamma: float, seed: int) -> SQLTransformer:
     """A stage adding ``sqrt(2/D) cos(w.z + b)`` columns for D seeded frequencies.
 
-    Each column is a dot product of a literal frequency array with the
-    array of z-scores, so the generated code stays small however many
-    components there are.
+    Each dot product is written out as plain multiply-adds of the z-score
+    columns, so the whole stage stays inside whole-stage generated code.
     """
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
     scale = math.sqrt(2.0 / components)
-    z = ", ".join(f"`z_{f}`" for f in features)
     cols = []
     for k in range(components):
-        freq = ", ".join(repr(float(x)) for x in w[k])
-        dot = f"aggregate(zip_with(array({freq}), _z, (a, c) -> a * c), 0.0D, (acc, x) -> acc + x)"
-        cols.append(f"{scale!r} * cos({dot} + {float(b[k])!r}) AS rff_{k}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM (SELECT *, array({z}) AS _z FROM __THIS__)")
+        dot = " + ".join(f"{float(x)!r}D * `z_{f}`" for x, f in zip(w[k], features))
+        cols.append(f"{scale!r}D * cos({dot} + {float(b[k])!r}D) AS rff_{k}")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
 
 
 def fit_kernel(rows: DataFrame, features: Sequence[str], label: str, params: dict | None = None,
