@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from voltframe.functions import times
@@ -31,19 +32,30 @@ def hourly_means(df: DataFrame, keys: Sequence[str], instant: str, tz: str, valu
     column ``tz``) that holds it, expressed as a UTC instant.  Means skip
     nulls.  Each key gets every hour from its first to its last hour that
     has a row (or, with ``range_col``, a row where that column is not null);
-    hours without rows appear with null values.  The aggregation runs as a
-    partial aggregate before the shuffle, so a hot key costs one row per
-    hour and map task, not one row per reading.
+    hours without rows appear with null values.
+
+    The readings are aggregated once, as a partial aggregate before the
+    shuffle, so a hot key costs one row per hour and map task.  Gaps are
+    then filled from the hourly rows themselves: each row looks up the next
+    hour of its key and emits the empty hours up to it.  The raw input is
+    therefore read once, and the window runs over hours, not readings.
     """
     keyed = df.withColumn(ts, times.local_hour_start(instant, tz))
     aggs = [F.avg(v).alias(v) for v in values]
     if range_col is not None:
         aggs.append(F.max(F.col(range_col).isNotNull()).alias("_in_range"))
     hourly = keyed.groupBy(*keys, ts).agg(*aggs)
-    ranged = hourly if range_col is None else hourly.where("_in_range")
-    bounds = ranged.groupBy(*keys).agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"))
-    spine = hourly_spine(bounds, keys, ts=ts)
-    return spine.join(hourly.select(*keys, ts, *values), [*keys, ts], "left")
+    if range_col is not None:
+        whole = Window.partitionBy(*keys)
+        hourly = (hourly.withColumn("_first", F.min(F.when(F.col("_in_range"), F.col(ts))).over(whole))
+                        .withColumn("_last", F.max(F.when(F.col("_in_range"), F.col(ts))).over(whole))
+                        .where(F.col(ts).between(F.col("_first"), F.col("_last"))))
+    step = F.expr("INTERVAL 1 HOUR")
+    nxt = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
+    hourly = hourly.withColumn("_until", F.coalesce(nxt - step, F.col(ts)))
+    spread = hourly.select(*keys, *values, F.posexplode(F.sequence(F.col(ts), F.col("_until"), step))
+                           .alias("_pos", ts))
+    return spread.select(*keys, ts, *[F.when(F.col("_pos") == 0, F.col(v)).alias(v) for v in values])
 
 
 def daily_means(df: DataFrame, keys: Sequence[str], ts: str, tz: str, value: str,
