@@ -210,3 +210,14 @@ def test_nan_counts_as_missing(spark):
     df = spark.createDataFrame([("k", float("nan")), ("k", 1.0)], "key string, a double")
     r = stats.missing_summary(df, ["key"], ["a"]).first()
     assert r.missing == 1 and math.isclose(r.pct, 50.0)
+
+
+def test_complete_hours_fills_gaps_per_key(spark):
+    h = dt.datetime(2024, 3, 31, 0)
+    rows = [("a", h, 1.0), ("a", h + dt.timedelta(hours=3), 4.0), ("a", h + dt.timedelta(hours=4), None),
+            ("b", h, 7.0), ("c", h + dt.timedelta(hours=2), None)]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, v double")
+    got = sorted((r.key, r.ts, r.v) for r in resample.complete_hours(df, ["key"], "ts", ["v"]).collect())
+    want = sorted([("a", h + dt.timedelta(hours=i), v) for i, v in enumerate([1.0, None, None, 4.0, None])]
+                  + [("b", h, 7.0), ("c", h + dt.timedelta(hours=2), None)])
+    assert got == want

@@ -11,19 +11,6 @@ from pyspark.sql import functions as F
 from voltframe.functions import times
 
 
-def hourly_spine(bounds: DataFrame, keys: Sequence[str], start: str = "first_ts", end: str = "last_ts",
-                 ts: str = "ts") -> DataFrame:
-    """One row per key and hour from ``start`` to ``end`` inclusive, in elapsed hours.
-
-    ``bounds`` holds one row per key; its size is the number of series, and
-    each series expands on the executor that holds it.
-    """
-    return bounds.select(
-        *keys,
-        F.explode(F.sequence(F.col(start), F.col(end), F.expr("INTERVAL 1 HOUR"))).alias(ts),
-    )
-
-
 def hourly_means(df: DataFrame, keys: Sequence[str], instant: str, tz: str, values: Sequence[str],
                  range_col: str | None = None, ts: str = "ts") -> DataFrame:
     """Mean of each value column per key and local clock hour, on a complete spine.
@@ -50,6 +37,16 @@ def hourly_means(df: DataFrame, keys: Sequence[str], instant: str, tz: str, valu
         hourly = (hourly.withColumn("_first", F.min(F.when(F.col("_in_range"), F.col(ts))).over(whole))
                         .withColumn("_last", F.max(F.when(F.col("_in_range"), F.col(ts))).over(whole))
                         .where(F.col(ts).between(F.col("_first"), F.col("_last"))))
+    return complete_hours(hourly, keys, ts, values)
+
+
+def complete_hours(hourly: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str]) -> DataFrame:
+    """Adds the missing hours between each key's first and last hour, with null values.
+
+    ``hourly`` holds at most one row per key and hour.  Each row looks up
+    the next hour of its key and emits the empty hours up to it, so the
+    spine comes from the rows themselves and their source is read once.
+    """
     step = F.expr("INTERVAL 1 HOUR")
     nxt = F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts))
     hourly = hourly.withColumn("_until", F.coalesce(nxt - step, F.col(ts)))
