@@ -45,17 +45,22 @@ FEATURE_SCHEMA = _schema(
 
 
 def weather_hourly(obs: DataFrame, sites: DataFrame, areas: DataFrame) -> DataFrame:
-    """Hourly mean wind and temperature per area and site slot, one column pair per slot."""
+    """Hourly mean wind and temperature per area and site slot, one column pair per slot.
+
+    One conditional aggregate per area and hour covers both slots, so the
+    observations are read once and no join is needed.
+    """
     o = weather.weather_observations(obs, sites, keep=()).where(F.col("area_code").isNotNull())
     o = o.join(areas.select("area_code", "tz"), "area_code")
-    hourly = (o.withColumn("hts", times.local_hour_start("ts", "tz"))
-               .groupBy("area_code", "slot", "hts")
-               .agg(F.avg("wind_speed").alias("wind"), F.avg("temp").alias("temp")))
-    s1 = hourly.where("slot = 1").select("area_code", F.col("hts").alias("ts"),
-                                         F.col("wind").alias("wind_site1"), F.col("temp").alias("temp_site1"))
-    s2 = hourly.where("slot = 2").select("area_code", F.col("hts").alias("ts"),
-                                         F.col("wind").alias("wind_site2"), F.col("temp").alias("temp_site2"))
-    return s1.join(s2, ["area_code", "ts"], "inner")
+    aggs = []
+    for slot in (1, 2):
+        at = F.col("slot") == slot
+        aggs += [F.avg(F.when(at, F.col("wind_speed"))).alias(f"wind_site{slot}"),
+                 F.avg(F.when(at, F.col("temp"))).alias(f"temp_site{slot}"),
+                 F.max(at).alias(f"_seen{slot}")]
+    hourly = o.withColumn("ts", times.local_hour_start("ts", "tz")).groupBy("area_code", "ts").agg(*aggs)
+    # an hour counts only when both sites observed it, as an inner join of the two sites would keep
+    return hourly.where("_seen1 AND _seen2").select("area_code", "ts", *WEATHER_COLUMNS)
 
 
 def aligned_hourly(t: Tables) -> DataFrame:
