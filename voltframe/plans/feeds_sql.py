@@ -148,6 +148,25 @@ w_rec AS (
 INFERENCE_SELECT = f"SELECT area_code, run_date, ts, price, {', '.join(TABLE_SIGNALS)} FROM inference"
 
 STATEMENTS = {
+    "forecast_error_by_horizon": DOC + f""",
+price_r AS (
+    SELECT a.area_code, a.tz, CASE WHEN isnan(p.price) THEN NULL ELSE p.price END AS price,
+           timezone('UTC', try_cast(trim(p.datetime_utc) AS TIMESTAMP)) AS instant
+    FROM price_rows p JOIN areas a ON a.area_code = p.map_code
+    WHERE regexp_full_match(trim(p.datetime_utc), {UTC_TEXT})
+), price_h AS (
+    SELECT area_code, {hour_start('instant', 'tz')} AS ts, avg(price) AS price
+    FROM price_r WHERE instant IS NOT NULL GROUP BY ALL
+), pairs AS (
+    SELECT r.area_code, r.doc_id,
+           CAST(floor((epoch_us(r.ts) + 3600000000 - epoch_us(r.generated_at)) / 3600000000) AS INT) AS lead_hours,
+           r.pred_price - h.price AS err
+    FROM rows_ok r JOIN price_h h ON h.area_code = r.area_code AND h.ts = r.ts
+    WHERE r.segment = 'forecast' AND r.pred_price IS NOT NULL AND h.price IS NOT NULL
+)
+SELECT area_code, lead_hours, count(DISTINCT doc_id)::BIGINT AS docs, count(*)::BIGINT AS pairs,
+       avg(abs(err)) AS mae, avg(err) AS bias
+FROM pairs GROUP BY ALL""",
     "build_inference_table": INFERENCE + "\n" + INFERENCE_SELECT,
     "build_serving_features": INFERENCE + f""",
 f AS (
