@@ -148,6 +148,28 @@ w_rec AS (
 INFERENCE_SELECT = f"SELECT area_code, run_date, ts, price, {', '.join(TABLE_SIGNALS)} FROM inference"
 
 STATEMENTS = {
+    "skipped_payload_report": """
+WITH p AS (
+    SELECT area_code, fetched_at, 'grid' AS feed,
+           CASE WHEN http_status <> 200 THEN 'http_status'
+                WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT'
+                     OR json_type(body, '$.data') IS DISTINCT FROM 'ARRAY' THEN 'malformed'
+                WHEN json_array_length(body, '$.data') = 0 THEN 'empty' END AS reason
+    FROM grid_payloads
+    UNION ALL
+    SELECT area_code, fetched_at, 'weather' AS feed,
+           CASE WHEN http_status <> 200 THEN 'http_status'
+                WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
+                WHEN len(json_keys(body)) = 0 THEN 'empty' END AS reason
+    FROM weather_payloads
+)
+SELECT p.area_code, CAST(timezone(a.tz, p.fetched_at) AS DATE) AS run_date, p.feed, p.reason, count(*)::BIGINT AS payloads
+FROM p JOIN areas a ON a.area_code = p.area_code
+WHERE p.reason IS NOT NULL GROUP BY ALL""",
+    "failed_inference_runs": INFERENCE + """
+SELECT r.area_code, r.run_date, r.m - INTERVAL 168 HOUR AS history_start, r.m + INTERVAL 95 HOUR AS horizon_end
+FROM run_m r ANTI JOIN (SELECT DISTINCT area_code, run_date FROM run_price) p
+  ON p.area_code = r.area_code AND p.run_date = r.run_date""",
     "forecast_error_by_horizon": DOC + f""",
 price_r AS (
     SELECT a.area_code, a.tz, CASE WHEN isnan(p.price) THEN NULL ELSE p.price END AS price,
