@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voltframe.models import data, tuning
+from voltframe.models import data, evaluate, tuning
 from voltframe.plans import hourly, inference, modeling
 
 FEATURES, LABEL = hourly.FEATURES, hourly.LABEL
@@ -120,3 +120,11 @@ def test_median_pruning_matches_brute_force(spark):
                 first = r
                 break
         assert got[t] == (first is not None, first)
+
+
+def test_leaderboard_improvement_and_rank(spark):
+    # model errors made up for the test, with a tie broken by name
+    errors = spark.createDataFrame([("mean", 40.0), ("persistence", 36.0), ("ridge", 20.0), ("aaa", 20.0)],
+                                   "model string, mae double")
+    got = {r.model: (r.improvement, r.rank) for r in evaluate.leaderboard(errors).collect()}
+    assert got == {"aaa": (0.5, 1), "ridge": (0.5, 2), "persistence": (pytest.approx(0.1), 3), "mean": (0.0, 4)}
