@@ -117,6 +117,24 @@ def missing_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     return before.unionByName(after).select("area_code", "stage", "column_name", "missing", "pct", "rank")
 
 
+def hourly_table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area and input column, the latest hour with a value before filling, against the latest priced hour.
+
+    Gap filling hides a stalled feed by carrying its last value forward;
+    this report reads the aligned table before filling, so a feed that
+    stopped shows a positive lag in hours behind the prices.  A column
+    with no value at all has a null last hour and lag.
+    """
+    aligned = aligned_hourly(Tables(spark, folder))
+    last = aligned.groupBy(*KEYS).agg(*[F.max(F.when(F.col(c).isNotNull(), F.col("ts"))).alias(c)
+                                        for c in HOURLY_COLUMNS])
+    stacked = last.select(*KEYS, F.col("price").alias("last_price_ts"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("last_ts")) for c in HOURLY_COLUMNS])).alias("_c"))
+    hour = 3_600_000_000
+    lag = ((F.unix_micros("last_price_ts") - F.unix_micros("_c.last_ts")) / hour).cast("long")
+    return stacked.select(*KEYS, "_c.column_name", "_c.last_ts", "last_price_ts", lag.alias("lag_hours"))
+
+
 def training_features(clean: DataFrame, areas: DataFrame) -> DataFrame:
     """Label and the 19 features for training, rows with any null dropped.
 

@@ -161,6 +161,14 @@ daily AS (
 
 STATEMENTS = {
     "build_clean_hourly_table": CLEAN_CTES + f"\nSELECT area_code, ts, {', '.join(HOURLY)} FROM clean",
+    "hourly_table_freshness": CLEAN_CTES + f""",
+last AS (
+    SELECT area_code, {', '.join(f'max(ts) FILTER (WHERE {c} IS NOT NULL) AS {c}' for c in HOURLY)}
+    FROM aligned GROUP BY ALL
+)
+SELECT area_code, t.column_name, t.last_ts, price AS last_price_ts,
+       CAST((epoch_us(price) - epoch_us(t.last_ts)) / 3600000000 AS BIGINT) AS lag_hours
+FROM last, LATERAL (VALUES {', '.join(f"('{c}', {c})" for c in HOURLY)}) t(column_name, last_ts)""",
     "build_training_features": FEATURE_CTES + "\nSELECT * FROM features",
     "chronological_split": FEATURE_CTES + "\nSELECT area_code, ts, split FROM split",
     "last_rows_per_area": FEATURE_CTES + """
