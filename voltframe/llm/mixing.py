@@ -137,7 +137,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS,
 def mixed_documents(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``docs`` with each row repeated as often as the mix takes it, to the nearest whole number."""
     _, decided = mix(docs, weights, max_repeats)
-    times = (decided.groupBy("doc_id", "source", "digest")
+    times = (decided.where("size > 0").groupBy("doc_id", "source", "digest")
              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")).where("times > 0"))
     d, t = docs.alias("d"), times.alias("t")
     return (d.join(t, F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source"))

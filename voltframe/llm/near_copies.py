@@ -87,7 +87,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sets = shingle_sets(texts[a:b], hashes)
             out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "n_shingles": [len(s) for s in sets]})
             out["set_id"] = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
-            out["keys"] = out["packed"] = None
+            columns = {"keys": [None] * len(sets), "packed": [None] * len(sets)}
             full = np.flatnonzero(out["n_shingles"].to_numpy())
             if len(full):
                 signs = signatures([sets[i] for i in full]).astype(np.int64)
@@ -99,9 +99,9 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         keys[:, :, i] = keys[:, :, i] << 14 | blocks[:, :, j]
                 nibbles = (signs & 15).reshape(len(full), 4, -1)
                 packed = (nibbles << (4 * np.arange(nibbles.shape[2]))).sum(axis=2)
-                out["keys"] = pd.Series(list(keys.reshape(len(full), -1)), index=full)
-                out["packed"] = pd.Series(list(packed), index=full)
-            yield out
+                for i, k, p in zip(full, keys.reshape(len(full), -1), packed):
+                    columns["keys"][i], columns["packed"][i] = k, p
+            yield out.assign(**{name: pd.Series(held, dtype=object) for name, held in columns.items()})
 
 
 def _sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
