@@ -1,5 +1,6 @@
 """Learners and model selection: closed forms, exact round trips, held-out accuracy and brute-force curves."""
 
+import datetime as dt
 import math
 import statistics
 
@@ -7,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voltframe.models import data, evaluate, tuning
-from voltframe.plans import hourly, inference, modeling
+from voltframe.models import data, evaluate, kernel, tuning
+from voltframe.plans import hourly, inference, modeling, selection
 
 FEATURES, LABEL = hourly.FEATURES, hourly.LABEL
 
@@ -128,3 +129,25 @@ def test_leaderboard_improvement_and_rank(spark):
                                    "model string, mae double")
     got = {r.model: (r.improvement, r.rank) for r in evaluate.leaderboard(errors).collect()}
     assert got == {"aaa": (0.5, 1), "ridge": (0.5, 2), "persistence": (pytest.approx(0.1), 3), "mean": (0.0, 4)}
+
+
+def test_residuals_inside_the_tube_have_no_loss(spark):
+    rows = spark.createDataFrame([(1.0, 1.05), (1.0, 0.92), (1.0, 0.5), (1.0, 1.6)], "_label_z double, _pred_z double")
+    target, weight = kernel.tube_targets(0.1)
+    got = rows.select("_pred_z", target.alias("y"), weight.alias("w")).collect()
+    losses = [r["w"] * (r["y"] - r["_pred_z"]) ** 2 for r in got]
+    assert losses == pytest.approx([0.0, 0.0, 0.4, 0.5])
+
+
+def test_shuffles_reach_over_months_and_areas(spark):
+    hours = [(area, dt.datetime(2025, month, day), float(month), float(day), 1.0)
+             for area in ("A", "B") for month in range(1, 7) for day in range(1, 21)]
+    test = spark.createDataFrame(hours, f"area_code string, ts timestamp, month double, day double, {LABEL} double")
+    got = selection.shuffled_copies(test, ["month", "day"], repeats=2).toPandas()
+    assert len(got) == 4 * len(hours)
+    for (feature, _), part in got.groupby(["feature", "repeat"]):
+        other = "day" if feature == "month" else "month"
+        true = part.ts.dt.month if feature == "month" else part.ts.dt.day
+        assert sorted(part[feature]) == sorted(true.astype(float))
+        assert (part[other] == (part.ts.dt.day if other == "day" else part.ts.dt.month)).all()
+        assert abs(part[feature].corr(true)) < 0.25

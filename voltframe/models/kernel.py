@@ -5,9 +5,10 @@ Here the Gaussian kernel exp(-gamma |x - y|^2) is approximated with
 seeded random Fourier features (Rahimi and Recht, 2007), computed as plain
 column expressions inside Spark's generated code, and the
 epsilon-insensitive loss is fitted by iteratively reweighted least
-squares: each pass is a distributed normal-equation fit whose row weights
-down-weight residuals larger than epsilon.  This matches the learner in
-purpose, not in its exact numbers.
+squares: each pass is a distributed normal-equation fit in which rows within
+epsilon of their prediction have no weight, and the others pull towards the
+edge of that tube.  This matches the learner in purpose, not in its exact
+numbers.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltframe.models import scaling
@@ -66,6 +67,18 @@ def fit_kernel(rows: DataFrame, features: Sequence[str], label: str, params: dic
     return _fit(rows, features, label, p)
 
 
+def tube_targets(epsilon: float, least: float = 1e-2) -> tuple[Column, Column]:
+    """Label and weight of the next pass, from ``_label_z`` and its prediction ``_pred_z``.
+
+    With them, a weighted squared loss equals the excess of the residual over
+    ``epsilon``: nothing inside the tube, and linear outside.
+    """
+    resid = F.col("_label_z") - F.col("_pred_z")
+    excess = F.abs(resid) - F.lit(epsilon)
+    return (F.col("_label_z") - F.signum(resid) * F.lit(epsilon),
+            F.when(excess <= 0, 0.0).otherwise(F.lit(1.0) / F.greatest(excess, F.lit(least))))
+
+
 def _fit(rows: DataFrame, features: Sequence[str], label: str, p: dict) -> PipelineModel:
     stats = scaling.fit_statistics(rows, features, label)
     m, s = stats["mean"][label], stats["std"][label]
@@ -77,16 +90,17 @@ def _fit(rows: DataFrame, features: Sequence[str], label: str, p: dict) -> Pipel
                                  "FROM __THIS__"),
     ]
     prep_model = Pipeline(stages=prep).fit(rows)
-    data = prep_model.transform(rows).select("rff", "_label_z").withColumn("_w", F.lit(1.0)).cache()
+    data = prep_model.transform(rows).select("rff", "_label_z", F.col("_label_z").alias("_y"), F.lit(1.0).alias("_w")).cache()
+    target, weight = tube_targets(p["epsilon"])
     lr = None
     for _ in range(max(1, p["passes"])):
-        est = LinearRegression(featuresCol="rff", labelCol="_label_z", weightCol="_w", predictionCol="_pred_z",
+        est = LinearRegression(featuresCol="rff", labelCol="_y", weightCol="_w", predictionCol="_pred_z",
                                regParam=p["reg"], elasticNetParam=0.0, solver="normal", standardization=False)
         lr = est.fit(data)
-        resid = F.abs(F.col("_label_z") - F.col("_pred_z"))
-        data_next = (lr.transform(data)
-                     .withColumn("_w", F.lit(1.0) / F.greatest(resid, F.lit(p["epsilon"])))
-                     .select("rff", "_label_z", "_w").cache())
+        data_next = lr.transform(data).select("rff", "_label_z", target.alias("_y"), weight.alias("_w")).cache()
+        if data_next.where("_w > 0").isEmpty():  # every row lies inside the tube: the loss is zero
+            data_next.unpersist()
+            break
         data.unpersist()
         data = data_next
     data.unpersist()
