@@ -13,8 +13,9 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Kept stretches; a full store is emptied, so memory stays bounded.
-KEPT = 300_000
+#: Stretches in each of the two stores of a task.  When the newer one is full, it replaces the older one;
+#: stretches that come up again move back, so frequent ones stay and memory is bounded.
+KEPT = 500_000
 #: Longer stretches are encoded each time.
 KEPT_CHARS = 64
 
@@ -32,19 +33,24 @@ class _Store:
         self.tokenizer = load(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kept: dict = {"": self.value([])}
+        self.older: dict = {}
 
     def value(self, ids):
         raise NotImplementedError
 
     def learn(self, stretches: set) -> None:
         if len(self.kept) > KEPT:
-            self.kept = {"": self.value([])}
-        new = [x for x in stretches if x not in self.kept]
+            self.older, self.kept = self.kept, {"": self.value([])}
+        missing = stretches - self.kept.keys()
+        self.kept.update((x, self.older[x]) for x in missing if x in self.older)
+        new = [x for x in missing if x not in self.older]
         for x, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             self.kept[x] = self.value(e.ids)
 
+        self.long = [x for x in new if len(x) > KEPT_CHARS]
+
     def forget_long(self) -> None:
-        for x in [x for x in self.kept if len(x) > KEPT_CHARS]:
+        for x in self.long:
             del self.kept[x]
 
 
