@@ -9,10 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 #: Stretches in each of the two stores of a task.  When the newer one is full, it replaces the older one;
 #: stretches that come up again move back, so frequent ones stay and memory is bounded.
 KEPT = 500_000
@@ -41,13 +40,16 @@ class _Store:
     def learn(self, stretches: set) -> None:
         if len(self.kept) > KEPT:
             self.older, self.kept = self.kept, {"": self.value([])}
-        missing = stretches - self.kept.keys()
+        self.long = []
+        self.add(stretches - self.kept.keys())
+
+    def add(self, missing: set) -> None:
         self.kept.update((x, self.older[x]) for x in missing if x in self.older)
         new = [x for x in missing if x not in self.older]
         for x, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
             self.kept[x] = self.value(e.ids)
 
-        self.long = [x for x in new if len(x) > KEPT_CHARS]
+        self.long += [x for x in new if len(x) > KEPT_CHARS]
 
     def forget_long(self) -> None:
         for x in self.long:
@@ -57,8 +59,21 @@ class _Store:
 class WordIds(_Store):
     """Ids, as little-endian 32-bit numbers, of a tokenizer that drops white space."""
 
+    #: Marks that close a word and have ids of their own.
+    CLOSING = ".,;:!?"
+
     def value(self, ids):
-        return np.asarray(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def add(self, missing: set) -> None:
+        """Words of plain letters are encoded once for either case and any closing marks."""
+        made = {}
+        for x in missing:
+            head = x.rstrip(self.CLOSING)
+            if len(x) <= KEPT_CHARS and head.isascii() and head.isalpha() and not (x == head and x.islower()):
+                made[x] = head.lower(), x[len(head):]
+        super().add({p for pair in made.values() for p in pair if p not in self.kept} | (missing - made.keys()))
+        self.kept.update((x, self.kept[head] + self.kept[tail]) for x, (head, tail) in made.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
