@@ -7,7 +7,7 @@ from zoneinfo import ZoneInfo
 import pytest
 
 from voltframe.sources.tables import SCHEMAS
-from voltframe.streaming import exports, upsert
+from voltframe.streaming import exports, payloads, upsert
 
 UTC = dt.timezone.utc
 TZ = "Europe/Helsinki"
@@ -112,3 +112,63 @@ def test_stream_hourly_means_match_brute_force(spark, scratch):
     assert set(got) == set(want)
     for k, vs in want.items():
         assert got[k][0] == pytest.approx(sum(vs) / len(vs)) and got[k][1] == len(vs)
+
+
+def test_a_late_file_is_merged_alone_and_equals_a_rebuild(spark, scratch, monkeypatch):
+    whole = landed(spark, scratch / "rebuild")
+    folder = str(scratch / "growing")
+    spark.read.parquet(f"{whole}/areas.parquet").write.parquet(f"{folder}/areas.parquet")
+    rows = spark.read.parquet(f"{whole}/grid_export_rows.parquet")
+    rows.where("file_name <> 'f2'").write.parquet(f"{folder}/grid_export_rows.parquet")
+    exports.incremental_export_upsert(spark, folder).collect()
+    exports.stream_export_hourly_means(spark, folder).collect()
+    # f2 belongs between the two files that are merged already; f1b to the very quarter of f1
+    late = rows.where("file_name = 'f2'").unionByName(
+        rows.where("file_name = 'f1' and dataset_id = 1 and area_code = 'BB'").selectExpr(
+            "'f1b' as file_name", "area_code", "3 as dataset_id", "start_time", "end_time", "value", "exported_at"))
+    late.write.mode("append").parquet(f"{folder}/grid_export_rows.parquet")
+
+    merged = []
+    real = exports.merge_new_files
+    monkeypatch.setattr(exports, "merge_new_files", lambda *a: merged.extend(real(*a)))
+    got = result(exports.incremental_export_upsert(spark, folder))
+    assert len(merged) == 2  # one batch for each late file, none for those merged before
+    extra = {k: v for k, v in got.items() if k[1] == 3}
+    assert [v[:2] for v in extra.values()] == [(7.0, 1)]
+    assert_close({k: v for k, v in got.items() if k[1] != 3}, brute_force())
+
+    means = lambda f: {tuple(r) for r in exports.stream_export_hourly_means(spark, f).where("dataset_id <> 3").collect()}
+    assert means(folder) == means(whole)
+
+
+def document(doc_id, day, hours):
+    """A forecast document made up for the test, published at noon."""
+    rows = ",".join(f'{{"timestamp":"2024-03-0{day}T{h:02d}:00:00+02:00","pred_price":{doc_id}.0}}' for h in hours)
+    return doc_id, "AA", dt.datetime(2024, 3, day, 12, doc_id, tzinfo=UTC), f'{{"history":[],"forecast":[{rows}]}}'
+
+
+def test_the_newest_document_wins_even_without_rows_and_replays_change_nothing(spark, scratch):
+    folder = landed(spark, scratch / "docs")
+    docs = [document(1, 1, [13, 14]), document(2, 1, []), document(3, 2, [13])]
+    land = lambda d: spark.createDataFrame(d, SCHEMAS["forecast_docs"]).coalesce(1).write.mode("append").parquet(
+        f"{folder}/forecast_docs.parquet")
+    shown = lambda: sorted((r.run_date.day, r.doc_id, r.pred_price)
+                           for r in payloads.stream_latest_forecast_docs(spark, folder).collect())
+    land(docs[:1])
+    assert shown() == [(1, 1, 1.0), (1, 1, 1.0)]
+    land(docs[1:])
+    assert shown() == [(2, 3, 3.0)]
+    land(docs)  # the same documents land again
+    assert shown() == [(2, 3, 3.0)]
+
+
+def test_a_replayed_batch_replaces_its_own_totals(spark, scratch):
+    path = str(scratch / "table")
+    batch = spark.createDataFrame([("AA", "2024-01", 1, dt.datetime(2024, 1, 1), 5.0, 2)], exports.MEANS_SCHEMA)
+    for _ in range(2):
+        upsert.upsert(spark, batch, path, exports.MEANS_SCHEMA, ["area_code", "month"], exports._replace_keys)
+    other = batch.selectExpr("area_code", "'2024-02' as month", "dataset_id", "timestamp'2024-02-01' as ts", "total", "readings")
+    before = {f: f.stat().st_mtime_ns for f in (scratch / "table").rglob("month=2024-01/*.parquet")}
+    upsert.upsert(spark, other, path, exports.MEANS_SCHEMA, ["area_code", "month"], exports._replace_keys)
+    assert before == {f: f.stat().st_mtime_ns for f in (scratch / "table").rglob("month=2024-01/*.parquet")}
+    assert sorted(r.total for r in upsert.read_table(spark, path, exports.MEANS_SCHEMA).collect()) == [5.0, 5.0]

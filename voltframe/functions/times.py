@@ -140,3 +140,8 @@ def parse_offset_text(text) -> Column:
     t = _col(text)
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"),
                   t.try_cast("timestamp"))
+
+
+def utc_month(ts) -> Column:
+    """Calendar month in UTC as ``yyyy-MM``, the partition key of tables that grow by time."""
+    return F.date_format(local_date(ts, F.lit("UTC")), "yyyy-MM")

@@ -79,13 +79,14 @@ def fill_hourly(aligned: DataFrame) -> DataFrame:
     return fill.impute_gaps(aligned, KEYS, "ts", HOURLY_COLUMNS)
 
 
-SOURCE_TABLES = ["datasets", "areas", "sites", "grid_export_rows", "weather_obs", "price_rows",
-                 "grid_payloads", "weather_payloads", "forecast_docs"]
+#: What the hourly table, and so every model, is made from; and what runs are made from.
+EXPORT_TABLES = ["datasets", "areas", "sites", "grid_export_rows", "weather_obs", "price_rows"]
+RUN_TABLES = ["datasets", "areas", "sites", "price_rows", "grid_payloads", "weather_payloads"]
 
 
-def _table_path(spark: SparkSession, name: str, folder: str) -> str:
+def _table_path(spark: SparkSession, name: str, folder: str, tables=EXPORT_TABLES) -> str:
     t = Tables(spark, folder)
-    return session.derived_table_path(spark, name, folder, [t.path(n) for n in SOURCE_TABLES])
+    return session.derived_table_path(spark, name, folder, [t.path(n) for n in tables])
 
 
 def write_or_reuse(spark: SparkSession, df_builder, path: str, schema: T.StructType, columns) -> DataFrame:

@@ -7,6 +7,8 @@ input load the saved pipeline instead of fitting again.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -105,6 +107,19 @@ def boosted_model(spark: SparkSession, folder: str) -> PipelineModel:
         data.fitting_rows(data.split_table(spark, folder)), FEATURES, LABEL, boosted.BOOSTED_PARAMS))
 
 
+def production_path(spark: SparkSession, folder: str) -> str:
+    tag = hashlib.sha1(json.dumps([FEATURES, boosted.BOOSTED_PARAMS], sort_keys=True).encode()).hexdigest()[:12]
+    return f"{session.kept_path(spark, 'production_model', folder)}/{tag}"
+
+
+def production_model(spark: SparkSession, folder: str, renew: bool = False) -> PipelineModel:
+    """The saved boosted model of daily forecasts; ``renew`` replaces it by one fitted on the present tables."""
+    path = production_path(spark, folder)
+    if renew or not session.path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        boosted_model(spark, folder).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def leaf_budget_model(spark: SparkSession, folder: str) -> PipelineModel:
     path = data.model_path(spark, folder, "leaf_budget", boosted.LEAF_BUDGET_PARAMS)
     return data.fit_or_load(spark, path, lambda: boosted.fit_boosted(

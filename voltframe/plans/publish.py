@@ -6,9 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltframe import session
 from voltframe.functions import times
 from voltframe.models.data import FEATURES
-from voltframe.plans import hourly, inference, modeling
+from voltframe.plans import inference, modeling
 from voltframe.sources import forecast_json
 from voltframe.sources.tables import Tables
 
@@ -47,29 +48,23 @@ def scored_runs(spark: SparkSession, folder: str, model: PipelineModel) -> DataF
     return model.transform(rows)
 
 
-def publish(spark: SparkSession, folder: str, model: PipelineModel, name: str) -> tuple[DataFrame, str]:
-    t = Tables(spark, folder)
-    rec = forecast_records(scored_runs(spark, folder, model), inference.runs(t))
-    path = f"{hourly._table_path(spark, name, folder)}"
-    forecast_json.write_documents(forecast_json.assemble_documents(rec), path)
-    return rec, path
+def publish(spark: SparkSession, folder: str, model: PipelineModel, name: str) -> DataFrame:
+    """Writes each run's document in place of its earlier one; returns the records, scored once."""
+    rec = session.written(forecast_records(scored_runs(spark, folder, model), inference.runs(Tables(spark, folder))),
+                          f"{name}-records")
+    forecast_json.write_documents(forecast_json.assemble_documents(rec), session.kept_path(spark, name, folder))
+    return rec.select("area_code", "run_date", *RECORD_COLUMNS)
 
 
 def publish_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Writes one JSON document per area and run from the ridge model's scores; returns its records."""
-    rec, _ = publish(spark, folder, modeling.ridge_model(spark, folder), "forecast_documents_ridge")
-    return rec.select("area_code", "run_date", *RECORD_COLUMNS)
+    return publish(spark, folder, modeling.ridge_model(spark, folder), "forecast_documents_ridge")
 
 
 def run_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores every run with the saved production model and publishes its document.
+    """Scores every run with the saved production model and publishes its document; returns the records.
 
-    Returns one row per published document: its run, record counts and the
-    JSON text as written.
+    New responses, prices or documents leave the model as it is; it is fitted
+    only where none is saved.
     """
-    rec, path = publish(spark, folder, modeling.boosted_model(spark, folder), "forecast_documents")
-    docs = forecast_json.assemble_documents(rec)
-    return docs.select("area_code", "run_date", F.size("history").alias("history_rows"),
-                       F.size("forecast").alias("forecast_rows"),
-                       F.to_json(F.struct("history", "forecast"), {"ignoreNullFields": "false"}).alias("document"),
-                       F.lit(path).alias("location"))
+    return publish(spark, folder, modeling.production_model(spark, folder), "forecast_documents")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 from functools import lru_cache
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +42,18 @@ def job_folder(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return f"{base}-{uuid.uuid4().hex[:12]}" if fresh else base
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder under the shared root and read back, so later steps do not repeat it."""
+    path = job_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def kept_path(spark: SparkSession, name: str, folder: str) -> str:
+    """The one place where results called ``name`` of the landed ``folder`` live, whatever lands there later."""
+    return f"{checkpoint_root(spark)}/{name}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:20]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
@@ -58,14 +70,6 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return os.path.exists(path.replace("file:", "", 1))
-
-
 @lru_cache(maxsize=1)
 def code_fingerprint() -> str:
     """Hash of this library's source, so tables written by other code are never reused."""
@@ -103,3 +107,17 @@ def derived_table_path(spark: SparkSession, name: str, folder: str, inputs) -> s
     tag = hashlib.sha1(f"{folder.rstrip('/')}|{input_fingerprint(spark, inputs)}|{code_fingerprint()}"
                        .encode()).hexdigest()[:20]
     return f"{checkpoint_root(spark)}/{name}/{tag}"
+
+
+def state_path(spark: SparkSession, name: str, table: str, schema: T.StructType) -> str:
+    """Where an incremental job over ``table`` keeps its progress and its result.
+
+    A table held as a directory grows by new files, so its path alone names
+    the state, and the next run goes on where the last one ended.  A table
+    held in one file is replaced as a whole; its size and time belong to the
+    name, so a replaced file is read anew.  ``schema`` is that of the result:
+    another shape starts another state.
+    """
+    held = table if is_directory(spark, table) else input_fingerprint(spark, [table])
+    tag = hashlib.sha1(f"{table}|{held}|{schema.simpleString()}".encode()).hexdigest()[:20]
+    return f"{checkpoint_root(spark)}/{name}/{tag}"

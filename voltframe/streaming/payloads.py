@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,8 +13,8 @@ from voltframe.sources.tables import SCHEMAS, Tables
 from voltframe.streaming import upsert
 
 SIGNAL_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("area_code", T.StringType()), ("signal", T.StringType()), ("ts", T.TimestampType()),
-    ("fetched_at", T.TimestampType()), ("total", T.DoubleType()), ("n_values", T.LongType())]])
+    ("area_code", T.StringType()), ("month", T.StringType()), ("signal", T.StringType()),
+    ("ts", T.TimestampType()), ("fetched_at", T.TimestampType()), ("total", T.DoubleType()), ("n_values", T.LongType())]])
 SKIPPED_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType()), T.StructField("reason", T.StringType()),
                                T.StructField("batch", T.LongType())])
 
@@ -24,8 +24,8 @@ def _latest_fetch(current: DataFrame, batch: DataFrame) -> DataFrame:
     keys = ["area_code", "signal", "ts"]
     cur = current.join(batch.select(*keys, "fetched_at"), [*keys, "fetched_at"], "left_anti")
     both = cur.unionByName(batch)
-    latest = both.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
-    return both.join(latest, [*keys, "fetched_at"])
+    last = F.max("fetched_at").over(Window.partitionBy(*keys))
+    return both.withColumn("_last", last).where("fetched_at = _last").drop("_last")
 
 
 def ingest_grid_payloads(spark: SparkSession, source: str, pattern: str, areas: DataFrame, datasets: DataFrame, target: str,
@@ -50,7 +50,8 @@ def ingest_grid_payloads(spark: SparkSession, source: str, pattern: str, areas:
               .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_values")))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        upsert.upsert(batch.sparkSession, batch, target, SIGNAL_SCHEMA, ["area_code"], _latest_fetch)
+        upsert.upsert(batch.sparkSession, batch.withColumn("month", times.utc_month("ts")), target, SIGNAL_SCHEMA,
+                      ["area_code", "month"], _latest_fetch)
 
     q1 = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
           .option("checkpointLocation", f"{checkpoint}/signals").trigger(availableNow=True).start())
@@ -66,7 +67,7 @@ def ingest_grid_payloads(spark: SparkSession, source: str, pattern: str, areas:
 def stream_grid_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly signal table from landed grid responses, the latest fetch revising each hour."""
     t = Tables(spark, folder)
-    base = session.derived_table_path(spark, "stream_grid_payload_ingest", folder, [t.path("grid_payloads")])
+    base = session.state_path(spark, "stream_grid_payload_ingest", t.path("grid_payloads"), SIGNAL_SCHEMA)
     return ingest_grid_payloads(spark, *t.stream_source("grid_payloads"), t.areas, t.datasets, f"{base}/table",
                                 f"{base}/skipped", f"{base}/checkpoint")
 
@@ -75,51 +76,49 @@ def skipped_payload_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many grid responses the stream skipped, per reason."""
     t = Tables(spark, folder)
     stream_grid_payload_ingest(spark, folder)
-    base = session.derived_table_path(spark, "stream_grid_payload_ingest", folder, [t.path("grid_payloads")])
+    base = session.state_path(spark, "stream_grid_payload_ingest", t.path("grid_payloads"), SIGNAL_SCHEMA)
     return spark.read.schema(SKIPPED_SCHEMA).parquet(f"{base}/skipped").groupBy("reason").count()
 
 
-REPORT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
-    ("area_code", T.StringType()), ("run_date", T.DateType()), ("segment", T.StringType()),
-    ("ts", T.TimestampType()), ("doc_id", T.LongType()), ("generated_at", T.TimestampType()),
-    ("real_price", T.DoubleType()), ("pred_price", T.DoubleType())]])
+DOCUMENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
+    ("area_code", T.StringType()), ("month", T.StringType()), ("run_date", T.DateType()),
+    ("generated_at", T.TimestampType()), ("doc_id", T.LongType()), ("body", T.StringType())]])
 
 
 def _newest_document(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per area and run date, the rows of the document with the greatest (generated_at, doc_id)."""
-    keys = ["area_code", "run_date"]
-    both = current.unionByName(batch)
-    best = both.groupBy(*keys).agg(F.max(F.struct("generated_at", "doc_id")).alias("_b"))
-    return (both.join(best, keys)
-                .where((F.col("generated_at") == F.col("_b.generated_at")) & (F.col("doc_id") == F.col("_b.doc_id")))
-                .drop("_b"))
+    """Per area and run date, the document with the greatest (generated_at, doc_id), once, whatever it holds."""
+    newest = F.max(F.struct("generated_at", "doc_id", "body")).alias("d")
+    return current.unionByName(batch).groupBy("area_code", "month", "run_date").agg(newest) \
+        .select("area_code", "month", "run_date", "d.*")
 
 
 def keep_latest_documents(spark: SparkSession, source: str, pattern: str, areas: DataFrame, target: str, checkpoint: str,
                           files_per_batch: int = 1) -> DataFrame:
     """Runs the stream of published documents to completion; returns the reporting table.
 
-    Each micro-batch keeps its newest document per run and upserts it; an
-    older rerun that arrives late loses the comparison and changes nothing.
+    Whole documents compete, so a newer one without rows still replaces an
+    older one.  A late older rerun or a batch that comes again changes nothing.
     """
     stream = (spark.readStream.schema(SCHEMAS["forecast_docs"]).option("maxFilesPerTrigger", files_per_batch)
               .option("pathGlobFilter", pattern).parquet(source))
-    rows = documents.document_rows(stream).join(areas.select("area_code", "tz"), "area_code")
-    rows = rows.withColumn("run_date", times.local_date("generated_at", "tz")).select(
-        *[f.name for f in REPORT_SCHEMA.fields])
+    run_date = times.local_date("generated_at", "tz")
+    docs = (stream.where("generated_at is not null").join(areas.select("area_code", "tz"), "area_code")
+            .withColumn("run_date", run_date).withColumn("month", F.date_format("run_date", "yyyy-MM"))
+            .select(*[f.name for f in DOCUMENT_SCHEMA.fields]))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        upsert.upsert(batch.sparkSession, batch, target, REPORT_SCHEMA, ["area_code"], _newest_document)
+        upsert.upsert(batch.sparkSession, batch, target, DOCUMENT_SCHEMA, ["area_code", "month"], _newest_document)
 
-    q = (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    q = (docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return upsert.read_table(spark, target, REPORT_SCHEMA).select(
+    kept = upsert.read_table(spark, target, DOCUMENT_SCHEMA)
+    return documents.document_rows(kept, keep=("area_code", "run_date", "doc_id")).select(
         "area_code", "run_date", "segment", "ts", "doc_id", "real_price", "pred_price")
 
 
 def stream_latest_forecast_docs(spark: SparkSession, folder: str) -> DataFrame:
     """The latest document per area and run date, kept current from a stream of documents."""
     t = Tables(spark, folder)
-    base = session.derived_table_path(spark, "stream_latest_forecast_docs", folder, [t.path("forecast_docs")])
+    base = session.state_path(spark, "stream_latest_forecast_docs", t.path("forecast_docs"), DOCUMENT_SCHEMA)
     return keep_latest_documents(spark, *t.stream_source("forecast_docs"), t.areas, f"{base}/table", f"{base}/checkpoint")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltframe import session
@@ -24,11 +25,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, partitions: Sequence[str],
            merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-    """Replaces the touched partitions of the table at ``path`` with ``merge(current, batch)``."""
+    """Replaces the touched partitions of the table at ``path`` with ``merge(current, batch)``.
+
+    The names of the touched partitions come to Spark's driver, so the scan of
+    the current table skips all others.
+    """
     session.checkpoint_root(spark)
-    current = read_table(spark, path, schema)
-    touched = batch.select(*partitions).distinct()
-    current = current.join(touched, list(partitions), "left_semi")
-    merged = merge(current, batch).select(*[f.name for f in schema.fields]).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(*partitions).parquet(path))
+    batch = batch.persist()
+    try:
+        touched = batch.select(*partitions).distinct().collect()
+        if not touched:
+            return
+        current = read_table(spark, path, schema)
+        for p in partitions:
+            current = current.where(F.col(p).isin(sorted({r[p] for r in touched})))
+        current = current.join(batch.select(*partitions).distinct(), list(partitions), "left_semi")
+        merged = merge(current, batch).select(*[f.name for f in schema.fields]).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(*partitions).parquet(path))
+    finally:
+        batch.unpersist()
