@@ -43,22 +43,18 @@ def forecast_records(scored: DataFrame, run_info: DataFrame) -> DataFrame:
     return rec.withColumn("ts_text", times.iso_local_text("ts", "tz")).withColumn("timestamp", F.col("ts_text"))
 
 
-def scored_runs(spark: SparkSession, folder: str, model: PipelineModel) -> DataFrame:
-    rows = modeling.align_features(inference.build_serving_features(spark, folder), FEATURES)
-    return model.transform(rows)
-
-
-def publish(spark: SparkSession, folder: str, model: PipelineModel, name: str) -> DataFrame:
-    """Writes each run's document in place of its earlier one; returns the records, scored once."""
-    rec = session.written(forecast_records(scored_runs(spark, folder, model), inference.runs(Tables(spark, folder))),
-                          f"{name}-records")
-    forecast_json.write_documents(forecast_json.assemble_documents(rec), session.kept_path(spark, name, folder))
+def publish(t: Tables, serving: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+    """Scores serving rows and writes each run's document in place of its earlier one; returns the records."""
+    scored = model.transform(modeling.align_features(serving, FEATURES))
+    rec = session.written(forecast_records(scored, inference.runs(t)), f"{name}-records")
+    forecast_json.write_documents(forecast_json.assemble_documents(rec), session.kept_path(t.spark, name, t.folder))
     return rec.select("area_code", "run_date", *RECORD_COLUMNS)
 
 
 def publish_forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Writes one JSON document per area and run from the ridge model's scores; returns its records."""
-    return publish(spark, folder, modeling.ridge_model(spark, folder), "forecast_documents_ridge")
+    return publish(Tables(spark, folder), inference.build_serving_features(spark, folder),
+                   modeling.ridge_model(spark, folder), "forecast_documents_ridge")
 
 
 def run_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,4 +63,16 @@ def run_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
     New responses, prices or documents leave the model as it is; it is fitted
     only where none is saved.
     """
-    return publish(spark, folder, modeling.production_model(spark, folder), "forecast_documents")
+    return publish(Tables(spark, folder), inference.build_serving_features(spark, folder),
+                   modeling.production_model(spark, folder), "forecast_documents")
+
+
+def forecast_current_run(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
+    """Builds, scores and publishes one run per area, the latest unless ``run_date`` names a day.
+
+    Responses of other runs are not parsed and their documents stay.  An area
+    whose run has no price history or no forecast rows gets none.
+    """
+    t = inference.OneRun(spark, folder, run_date)
+    return publish(t, inference.serving_features(inference.inference_rows(t), t.areas),
+                   modeling.production_model(spark, folder), "forecast_documents")

@@ -31,6 +31,8 @@ SCHEMAS: dict[str, T.StructType] = {
                              ("window_end", TS), ("fetched_at", TS), ("http_status", I), ("body", S)),
     "weather_payloads": _schema(("payload_id", L), ("area_code", S), ("site_name", S), ("window_start", TS),
                                 ("window_end", TS), ("fetched_at", TS), ("http_status", I), ("body", S)),
+    "raw_files": _schema(("file_id", L), ("feed", S), ("file_name", S), ("area_code", S), ("dataset_id", I),
+                         ("site_name", S), ("content", S)),
     "forecast_docs": _schema(("doc_id", L), ("area_code", S), ("generated_at", TS), ("body", S)),
 }
 
