@@ -150,6 +150,34 @@ def test_domain_scores_tell_the_target(corpus, corpus_rows):
     assert all((got[r[0]]["score"] is None) == (not r[1]) for r in corpus_rows)
 
 
+def test_domain_scores_equal_a_plain_word_pair_model(corpus, corpus_rows):
+    german = {r[0] for r in corpus_rows if r[2] == "de"}
+    split = {r[0]: re.findall(r"[^\W\d_]+|\d+|[^\s]", (r[1] or "").lower()) for r in corpus_rows}
+    met = collections.Counter(w for words in split.values() for w in words)
+    texts = {i: [w if met[w] > 1 else "rare symbol" for w in split[i]] + ["edge"] for i, t, *_ in corpus_rows if t}
+
+    def mean_losses(chosen):
+        runs = [list(zip(["edge"] + t, t)) for i, t in texts.items() if i in chosen]
+        both, before, alone = (collections.Counter(f(p) for r in runs for p in r) for f in (tuple, lambda p: p[0], lambda p: p[1]))
+        n = sum(alone.values())
+        loss = lambda h, w: -np.log((both[h, w] + 5 * (alone[w] + 5 / 2 ** 18) / (n + 5)) / (before[h] + 5))
+        return {i: np.mean([loss(h, w) for h, w in zip(["edge"] + t, t)]) for i, t in texts.items()}
+
+    wanted, everywhere = mean_losses(german), mean_losses(texts.keys())
+    for r in domain_scores.score(corpus, corpus.where("lang = 'de'"), frequent=8).collect():
+        if r["doc_id"] in texts:
+            assert r["n_symbols"] == len(texts[r["doc_id"]])
+            assert np.allclose([r["target_loss"], r["background_loss"]], [wanted[r["doc_id"]], everywhere[r["doc_id"]]], atol=1e-5)
+
+
+def test_domain_scores_see_wording(spark):
+    # made-up texts with the same words in another order
+    rows = [(i, "red fox and old dog " * 5 if i % 2 else "old fox and red dog " * 5) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in domain_scores.score(docs, docs.where("doc_id % 2 = 1 and doc_id < 20")).collect()}
+    assert max(got[i] for i in got if i % 2) < min(got[i] for i in got if i % 2 == 0) - 0.5
+
+
 def test_empty_tables(nothing, tokenizers_dir, scratch):
     assert near_copies.near_copy_groups(nothing).count() == 0
     assert packing.pack_texts(nothing, str(tokenizers_dir / "word_bpe_49k.json")).count() == 0
