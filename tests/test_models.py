@@ -123,6 +123,24 @@ def test_median_pruning_matches_brute_force(spark):
         assert got[t] == (first is not None, first)
 
 
+def test_search_prunes_before_long_fits_and_stops_at_a_stall(spark, monkeypatch):
+    fits = []
+
+    def curve(learner, params, *_):  # losses made up for the test: they fall for 60 rounds; deep trees do worse
+        fits.append(params["maxIter"])
+        return [(r, params["maxDepth"] + 1.0 / min(r, 60)) for r in range(1, params["maxIter"] + 1)]
+
+    monkeypatch.setattr(tuning, "run_trial", curve)
+    trials, curves = tuning.search(spark, None, None, FEATURES, LABEL, ["boosted"], trials=selection.TRIALS,
+                                   rounds=selection.ROUNDS, short_rounds=selection.SHORT_ROUNDS)
+    pruned = {r.trial for r in tuning.median_pruning(curves, selection.STARTUP, selection.SHORT_ROUNDS).collect() if r.pruned}
+    stops = {r.trial: r.stopped_round for r in tuning.early_stopping(curves, selection.PATIENCE).collect()}
+    assert 0 < len(pruned) < 20 == len(stops)
+    assert fits.count(selection.ROUNDS) == 20 - len(pruned)
+    assert stops == {t: None if t in pruned else 110 for t in range(1, 21)}
+    assert trials.where("rank = 1").first().trial not in pruned
+
+
 def test_leaderboard_improvement_and_rank(spark):
     # model errors made up for the test, with a tie broken by name
     errors = spark.createDataFrame([("mean", 40.0), ("persistence", 36.0), ("ridge", 20.0), ("aaa", 20.0)],
