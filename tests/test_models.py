@@ -1,6 +1,7 @@
 """Learners and model selection: closed forms, exact round trips, held-out accuracy and brute-force curves."""
 
 import datetime as dt
+import json
 import math
 import statistics
 
@@ -141,6 +142,22 @@ def test_search_prunes_before_long_fits_and_stops_at_a_stall(spark, monkeypatch)
     assert trials.where("rank = 1").first().trial not in pruned
 
 
+def test_comparison_uses_the_tuned_models(spark, folder, monkeypatch):
+    # settings made up for the test, far from the presets
+    tree = {"maxIter": 2, "maxDepth": 2, "stepSize": 0.3, "seed": 1}
+    chosen = {"boosted": tree, "leaf_budget": dict(tree, num_leaves=4), "kernel": {"reg": 0.5, "components": 8, "passes": 1}}
+    monkeypatch.setattr(selection, "best_params", lambda *_: chosen)
+    monkeypatch.setattr(selection, "ROUNDS", 2)
+    board = {r.model: r for r in selection.train_and_compare_models(spark, folder).collect()}
+    refits = {r.learner: r.test_mae for r in selection.refit_best_and_score(spark, folder).collect()}
+    assert {m: board[m].mae for m in refits} == pytest.approx(refits)
+    log = spark.read.parquet(hourly._table_path(spark, "run_log", folder))
+    params = {r.model: json.loads(r.params) for r in log.where(F.col("parent_run_id") == board["mean"].parent_run_id).collect()}
+    assert {m: params[m] for m in chosen} == chosen
+    saved = modeling.production_model(spark, folder).transform(modeling.test_rows(spark, folder))
+    assert _mae(saved, "pred") == pytest.approx(refits["boosted"])
+
+
 def test_leaderboard_improvement_and_rank(spark):
     # model errors made up for the test, with a tie broken by name
     errors = spark.createDataFrame([("mean", 40.0), ("persistence", 36.0), ("ridge", 20.0), ("aaa", 20.0)],

@@ -112,11 +112,11 @@ def production_path(spark: SparkSession, folder: str) -> str:
     return f"{session.kept_path(spark, 'production_model', folder)}/{tag}"
 
 
-def production_model(spark: SparkSession, folder: str, renew: bool = False) -> PipelineModel:
-    """The saved boosted model of daily forecasts; ``renew`` replaces it by one fitted on the present tables."""
+def production_model(spark: SparkSession, folder: str, renewed: PipelineModel | None = None) -> PipelineModel:
+    """The saved boosted model of daily forecasts; ``renewed`` takes its place."""
     path = production_path(spark, folder)
-    if renew or not session.path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        boosted_model(spark, folder).write().overwrite().save(path)
+    if renewed or not session.path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        (renewed or boosted_model(spark, folder)).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
@@ -161,10 +161,14 @@ def kernel_price_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Unweighted mean of the three learners' test predictions and its absolute error."""
-    test = test_rows(spark, folder)
+    return blend(test_rows(spark, folder), boosted_model(spark, folder), leaf_budget_model(spark, folder),
+                 kernel_model(spark, folder))
+
+
+def blend(test: DataFrame, boosted_fit: PipelineModel, leaf_fit: PipelineModel, kernel_fit: PipelineModel) -> DataFrame:
+    """Each model's predictions of the ``test`` rows, their unweighted mean and its absolute error."""
     out = test.select(*KEYS, *FEATURES, LABEL)
-    for name, model in (("boosted", boosted_model(spark, folder)), ("leaf", leaf_budget_model(spark, folder)),
-                        ("kernel", kernel_model(spark, folder))):
+    for name, model in (("boosted", boosted_fit), ("leaf", leaf_fit), ("kernel", kernel_fit)):
         out = model.transform(out).select(*out.columns, F.col("pred").alias(f"pred_{name}"))
     pred = (F.col("pred_boosted") + F.col("pred_leaf") + F.col("pred_kernel")) / 3.0
     return out.select(*KEYS, LABEL, "pred_boosted", "pred_leaf", "pred_kernel", pred.alias("pred"),
