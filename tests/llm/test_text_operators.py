@@ -142,6 +142,12 @@ def test_gradients_equal_differences():
         assert abs(g[at] - (sides[0] - sides[1]) / 0.02) < 1e-3 * abs(g[at]) + 1e-5
 
 
+def test_rare_languages_are_learned(spark):
+    # made-up texts: two of 2,000, neither held out, are in the rare language
+    rows = [(i, "zin ar bedh" if i in (501, 503) else "the river", "kw" if i in (501, 503) else "en") for i in range(2000)]
+    assert language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 20)[1] == ["en", "kw"]
+
+
 def test_domain_scores_tell_the_target(corpus, corpus_rows):
     german = corpus.where("lang = 'de'").select("doc_id")
     got = {r["doc_id"]: r for r in domain_scores.score(corpus, german.union(german)).collect()}

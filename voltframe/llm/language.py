@@ -19,8 +19,8 @@ from voltframe.llm.common import spread, table
 from voltframe.llm.recurrent import Network, Reader, padded, parts, train
 from voltframe.llm.tokens import portions
 
-#: Documents in the training sample, and characters taken from each.
-SAMPLE, SAMPLE_CHARS = 4000, 480
+#: Documents of each language in the training sample, and characters taken from each.
+SAMPLE, SAMPLE_CHARS = 1000, 480
 UNDETERMINED = "und"
 #: Documents whose best language scores lower are rejected by the filter.
 LEAST_SCORE = 0.4
@@ -33,12 +33,14 @@ def held_out():
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE) -> tuple[Network | None, list[str]]:
-    """A network and its languages, from about ``sample`` labelled documents chosen by a hash."""
+    """A network and its languages, from about ``sample`` labelled documents of each, or all of a rarer one."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    share = min(1.0, sample / max(1, labelled.count()))
+    shares = [x for r in labelled.groupBy("lang").count().collect() for x in (F.lit(r["lang"]), F.lit(min(1.0, sample / r["count"])))]
+    if not shares:
+        return None, []
     length = F.length("text")
     start = 1 + F.floor(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(length - SAMPLE_CHARS, F.lit(1))))
-    rows = (labelled.where(spread("doc_id") <= F.lit(share * 2.0 ** 62))
+    rows = (labelled.where(spread("doc_id") <= F.create_map(*shares)[F.col("lang")] * F.lit(2.0 ** 62))
             .select("lang", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).cast("binary").alias("body"))
             .where(F.octet_length("body") > 0).toPandas())
     if rows.empty:
