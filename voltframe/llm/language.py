@@ -1,7 +1,9 @@
-"""Language identification by a recurrent network over the bytes of whole texts.
+"""Language identification by a recurrent network over the bytes of each word.
+
+Words are read one by one, long ones in parts, without the words around them.
 
 The network is trained on a bounded sample of labelled documents, then labels
-every position of every text.  A document's language is the one with the
+every position of every word.  A document's language is the one with the
 highest mean probability over its positions.
 """
 
