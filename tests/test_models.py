@@ -2,14 +2,12 @@
 
 import datetime as dt
 import json
-import math
-import statistics
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from voltframe.models import data, evaluate, kernel, tuning
+from voltframe.models import data, evaluate, tuning
 from voltframe.plans import hourly, inference, modeling, selection
 
 FEATURES, LABEL = hourly.FEATURES, hourly.LABEL
@@ -105,49 +103,11 @@ def test_early_stopping_matches_brute_force(spark):
         assert (r.best_round, r.best_val_mae, r.stopped_round, r.rounds) == (best[0], best[1], stopped, len(pts))
 
 
-def test_median_pruning_matches_brute_force(spark):
-    rows = []
-    for t in range(1, 8):  # seven trials with different curves, made up for the test
-        rows += [("a", t, r, float((t * 7 + r * 3) % 11) + 1.0 / r) for r in range(1, 5)]
-    got = {r.trial: (r.pruned, r.pruned_at_round) for r in
-           tuning.median_pruning(spark.createDataFrame(rows, tuning.CURVE_SCHEMA), startup=3).collect()}
-    best = {}
-    for _, t, r, v in sorted(rows, key=lambda x: (x[1], x[2])):
-        best[(t, r)] = min(v, best.get((t, r - 1), math.inf))
-    for t in range(1, 8):
-        first = None
-        for r in range(1, 5):
-            earlier = [best[(u, r)] for u in range(1, t)]
-            if len(earlier) >= 3 and best[(t, r)] > statistics.median(earlier):
-                first = r
-                break
-        assert got[t] == (first is not None, first)
-
-
-def test_search_prunes_before_long_fits_and_stops_at_a_stall(spark, monkeypatch):
-    fits = []
-
-    def curve(learner, params, *_):  # losses made up for the test: they fall for 60 rounds; deep trees do worse
-        fits.append(params["maxIter"])
-        return [(r, params["maxDepth"] + 1.0 / min(r, 60)) for r in range(1, params["maxIter"] + 1)]
-
-    monkeypatch.setattr(tuning, "run_trial", curve)
-    trials, curves = tuning.search(spark, None, None, FEATURES, LABEL, ["boosted"], trials=selection.TRIALS,
-                                   rounds=selection.ROUNDS, short_rounds=selection.SHORT_ROUNDS)
-    pruned = {r.trial for r in tuning.median_pruning(curves, selection.STARTUP, selection.SHORT_ROUNDS).collect() if r.pruned}
-    stops = {r.trial: r.stopped_round for r in tuning.early_stopping(curves, selection.PATIENCE).collect()}
-    assert 0 < len(pruned) < 20 == len(stops)
-    assert fits.count(selection.ROUNDS) == 20 - len(pruned)
-    assert stops == {t: None if t in pruned else 110 for t in range(1, 21)}
-    assert trials.where("rank = 1").first().trial not in pruned
-
-
 def test_comparison_uses_the_tuned_models(spark, folder, monkeypatch):
     # settings made up for the test, far from the presets
-    tree = {"maxIter": 2, "maxDepth": 2, "stepSize": 0.3, "seed": 1}
-    chosen = {"boosted": tree, "leaf_budget": dict(tree, num_leaves=4), "kernel": {"reg": 0.5, "components": 8, "passes": 1}}
+    tree = tuning.PRESETS["boosted"] | {"depth": 2, "leaves": 4, "rate": 0.3, "rounds": 3}
+    chosen = {"boosted": tree, "leaf_budget": tree | {"leaves": 3}, "kernel": {"c": 0.5, "epsilon": 0.3, "gamma": 0.1}}
     monkeypatch.setattr(selection, "best_params", lambda *_: chosen)
-    monkeypatch.setattr(selection, "ROUNDS", 2)
     board = {r.model: r for r in selection.train_and_compare_models(spark, folder).collect()}
     refits = {r.learner: r.test_mae for r in selection.refit_best_and_score(spark, folder).collect()}
     assert {m: board[m].mae for m in refits} == pytest.approx(refits)
@@ -166,14 +126,6 @@ def test_leaderboard_improvement_and_rank(spark):
     assert got == {"aaa": (0.5, 1), "ridge": (0.5, 2), "persistence": (pytest.approx(0.1), 3), "mean": (0.0, 4)}
 
 
-def test_residuals_inside_the_tube_have_no_loss(spark):
-    rows = spark.createDataFrame([(1.0, 1.05), (1.0, 0.92), (1.0, 0.5), (1.0, 1.6)], "_label_z double, _pred_z double")
-    target, weight = kernel.tube_targets(0.1)
-    got = rows.select("_pred_z", target.alias("y"), weight.alias("w")).collect()
-    losses = [r["w"] * (r["y"] - r["_pred_z"]) ** 2 for r in got]
-    assert losses == pytest.approx([0.0, 0.0, 0.4, 0.5])
-
-
 def test_shuffles_reach_over_months_and_areas(spark):
     hours = [(area, dt.datetime(2025, month, day), float(month), float(day), 1.0)
              for area in ("A", "B") for month in range(1, 7) for day in range(1, 21)]

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe import session
+from voltframe.models import lockstep
+from voltframe.models.fitted import PriceModel
 from voltframe.plans import hourly
 
 FEATURES = hourly.FEATURES
@@ -43,3 +45,18 @@ def fit_or_load(spark: SparkSession, path: str, fit) -> PipelineModel:
     model = fit()
     model.write().overwrite().save(path)
     return PipelineModel.load(path)
+
+
+def learning_table(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """Written, standardised copy of feature rows, and its statistics; validation rows only measure if train rows are there."""
+    table, stats = lockstep.fitting_table(rows, FEATURES, LABEL, F.col("split") == "validation")
+    return session.written(table, "fitting_rows"), stats
+
+
+def learned_or_loaded(spark: SparkSession, path: str, fit) -> PriceModel:
+    """The learner saved under ``path``, or the one that ``fit()`` returns, saved there first."""
+    model = PriceModel.load(spark, path)
+    if model is None:
+        model = fit()
+        model.save(spark, path)
+    return model

@@ -1,109 +1,59 @@
-"""Kernel regression in the style of an RBF support-vector regressor.
-
-An exact kernel solver needs the n-by-n kernel matrix on one machine.
-Here the Gaussian kernel exp(-gamma |x - y|^2) is approximated with
-seeded random Fourier features (Rahimi and Recht, 2007), computed as plain
-column expressions inside Spark's generated code, and the
-epsilon-insensitive loss is fitted by iteratively reweighted least
-squares: each pass is a distributed normal-equation fit in which rows within
-epsilon of their prediction have no weight, and the others pull towards the
-edge of that tube.  This matches the learner in purpose, not in its exact
-numbers.
+"""Support-vector regression with a Gaussian kernel on landmark rows.
+
+An exact solver needs the kernel of every pair of rows.  Here the function is
+a weighted sum of kernels at a bounded number of landmark rows chosen from the
+data.  It minimises the usual loss: residuals count only beyond epsilon, times
+the penalty C, plus the function's own norm.  Each step replaces both sides of
+that tube by parabolas that touch them, so it needs only sums of products over
+the rows and never makes the loss worse.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from voltframe.models import scaling
-
-KERNEL_PARAMS = {"components": 48, "gamma": 1.0 / 19.0, "epsilon": 0.1, "reg": 1e-3, "passes": 3, "seed": 42}
-
+from pyspark.sql import DataFrame
 
-def fourier_stage(features: Sequence[str], components: int, gamma: float, seed: int) -> SQLTransformer:
-    """A stage adding ``sqrt(2/D) cos(w.z + b)`` columns for D seeded frequencies.
+from voltframe.models.lockstep import Rows
 
-    Each dot product is written out as plain multiply-adds of the z-score
-    columns, so the whole stage stays inside whole-stage generated code.
-    """
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
-    scale = math.sqrt(2.0 / components)
-    cols = []
-    for k in range(components):
-        dot = " + ".join(f"{float(x)!r}D * `z_{f}`" for x, f in zip(w[k], features))
-        cols.append(f"{scale!r}D * cos({dot} + {float(b[k])!r}D) AS rff_{k}")
-    return SQLTransformer(statement=f"SELECT *, {', '.join(cols)} FROM __THIS__")
+LANDMARKS, STEPS = 128, 40
+KERNEL_PARAMS = {"c": 1.0, "epsilon": 0.1, "gamma": 1.0 / 19.0}
 
 
-def fit_kernel(rows: DataFrame, features: Sequence[str], label: str, params: dict | None = None,
-               tune_rows: DataFrame | None = None, val_rows: DataFrame | None = None,
-               regs: Sequence[float] = (1e-4, 1e-3, 1e-2)) -> PipelineModel:
-    """Fits the kernel regressor on ``rows``; the pipeline outputs ``pred``.
+def landmarks(table: DataFrame, most: int = LANDMARKS) -> list[list[float]]:
+    """Inputs of up to ``most`` fitted rows of a fitting table, the same ones on every run."""
+    return [r["x"] for r in table.where("not held").select("mixed", "x").distinct().orderBy("mixed").limit(most).collect()]
 
-    With ``tune_rows`` and ``val_rows`` the ridge penalty is chosen first by
-    validation MAE of fits on ``tune_rows``, then the model is refitted on
-    ``rows``.
-    """
-    p = dict(KERNEL_PARAMS, **(params or {}))
-    if tune_rows is not None and val_rows is not None:
-        best = None
-        for reg in regs:
-            m = _fit(tune_rows, features, label, dict(p, reg=reg))
-            mae = m.transform(val_rows).agg(F.avg(F.abs(F.col(label) - F.col("pred")))).first()[0]
-            if mae is not None and (best is None or mae < best[0]):
-                best = (mae, reg)
-        if best is not None:
-            p["reg"] = best[1]
-    return _fit(rows, features, label, p)
 
+def kernel(x: np.ndarray, at: np.ndarray, gamma: float) -> np.ndarray:
+    """Gaussian kernel of rows and landmarks, plus one for a constant."""
+    away = (x ** 2).sum(axis=1)[:, None] + (at ** 2).sum(axis=1) - 2 * x @ at.T
+    return np.exp(-gamma * np.maximum(away, 0)) + 1
 
-def tube_targets(epsilon: float, least: float = 1e-2) -> tuple[Column, Column]:
-    """Label and weight of the next pass, from ``_label_z`` and its prediction ``_pred_z``.
 
-    With them, a weighted squared loss equals the excess of the residual over
-    ``epsilon``: nothing inside the tube, and linear outside.
-    """
-    resid = F.col("_label_z") - F.col("_pred_z")
-    excess = F.abs(resid) - F.lit(epsilon)
-    return (F.col("_label_z") - F.signum(resid) * F.lit(epsilon),
-            F.when(excess <= 0, 0.0).otherwise(F.lit(1.0) / F.greatest(excess, F.lit(least))))
+def predict(model: dict, x: np.ndarray) -> np.ndarray:
+    return kernel(x, np.array(model["landmarks"]), model["gamma"]) @ np.array(model["weights"])
 
 
-def _fit(rows: DataFrame, features: Sequence[str], label: str, p: dict) -> PipelineModel:
-    stats = scaling.fit_statistics(rows, features, label)
-    m, s = stats["mean"][label], stats["std"][label]
-    prep = [
-        scaling.scaler_stage(stats, features),
-        fourier_stage(features, p["components"], p["gamma"], p["seed"]),
-        VectorAssembler(inputCols=[f"rff_{k}" for k in range(p["components"])], outputCol="rff"),
-        SQLTransformer(statement=f"SELECT *, (`{label}` - {scaling._lit(m)}) / {scaling._lit(s)} AS _label_z "
-                                 "FROM __THIS__"),
-    ]
-    prep_model = Pipeline(stages=prep).fit(rows)
-    data = prep_model.transform(rows).select("rff", "_label_z", F.col("_label_z").alias("_y"), F.lit(1.0).alias("_w")).cache()
-    target, weight = tube_targets(p["epsilon"])
-    lr = None
-    for _ in range(max(1, p["passes"])):
-        est = LinearRegression(featuresCol="rff", labelCol="_y", weightCol="_w", predictionCol="_pred_z",
-                               regParam=p["reg"], elasticNetParam=0.0, solver="normal", standardization=False)
-        lr = est.fit(data)
-        data_next = lr.transform(data).select("rff", "_label_z", target.alias("_y"), weight.alias("_w")).cache()
-        if data_next.where("_w > 0").isEmpty():  # every row lies inside the tube: the loss is zero
-            data_next.unpersist()
+def regress(rows: Rows, fit: dict) -> Iterator:
+    """Weights of the landmarks for ``fit["params"]``, and the mean absolute error of the held rows if there are any."""
+    p, at = fit["params"], np.array(fit["landmarks"])
+    own = kernel(at, at, p["gamma"]) + 1e-8 * np.eye(len(at))
+    every = kernel(rows.x, at, p["gamma"])
+    fitted, y = every[~rows.held], rows.y[~rows.held]
+    weights = np.zeros(len(at))
+    for _ in range(fit.get("steps", STEPS)):
+        away = y - fitted @ weights
+        above, below = (np.maximum(np.abs(side - p["epsilon"]), 1e-4) for side in (away, -away))
+        bend = 1 / above + 1 / below
+        target = y - ((p["epsilon"] - above) / above - (p["epsilon"] - below) / below) / bend
+        bent = fitted * (p["c"] / 2 * bend)[:, None]
+        sums = yield np.hstack([bent.T @ fitted, (bent.T @ target)[:, None]])
+        after = np.linalg.solve(own + sums[:, :-1], sums[:, -1])
+        settled = np.abs(after - weights).max() < 1e-7 * (1 + np.abs(after).max())
+        weights = after
+        if settled:
             break
-        data.unpersist()
-        data = data_next
-    data.unpersist()
-    unscale = SQLTransformer(statement=f"SELECT *, {scaling._lit(m)} + {scaling._lit(s)} * _pred_z AS pred "
-                                       "FROM __THIS__")
-    return PipelineModel(stages=[*prep_model.stages, lr, unscale])
+    off, n = yield np.array([np.abs(rows.y - every @ weights)[rows.held].sum(), rows.held.sum()], float)
+    return {"landmarks": fit["landmarks"], "gamma": p["gamma"], "weights": weights.tolist(), "errors": [float(off / n)] if n else []}

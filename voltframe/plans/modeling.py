@@ -9,15 +9,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe import session
-from voltframe.models import boosted, data, evaluate, kernel, ridge, scaling
+from voltframe.models import data, evaluate, fitted, kernel, lockstep, ridge, scaling
 from voltframe.models.data import FEATURES, LABEL
+from voltframe.models.fitted import PriceModel
 from voltframe.plans import inference
 
 KEYS = ["area_code", "ts"]
@@ -101,46 +101,63 @@ def align_features(df: DataFrame, names) -> DataFrame:
     return df
 
 
-def boosted_model(spark: SparkSession, folder: str) -> PipelineModel:
-    path = data.model_path(spark, folder, "boosted", boosted.BOOSTED_PARAMS)
-    return data.fit_or_load(spark, path, lambda: boosted.fit_boosted(
-        data.fitting_rows(data.split_table(spark, folder)), FEATURES, LABEL, boosted.BOOSTED_PARAMS))
+def final_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
+    """Written fitting table of train and validation rows, all of which are learned from."""
+    rows, stats = lockstep.fitting_table(data.fitting_rows(data.split_table(spark, folder)), FEATURES, LABEL)
+    return session.written(rows, "final_rows"), stats
+
+
+def boosted_model(spark: SparkSession, folder: str) -> PriceModel:
+    path = data.model_path(spark, folder, "boosted", fitted.BOOSTED_PARAMS)
+    return data.learned_or_loaded(spark, path, lambda: fitted.fit_boosted(
+        *final_rows(spark, folder), FEATURES, LABEL, fitted.BOOSTED_PARAMS))
 
 
 def production_path(spark: SparkSession, folder: str) -> str:
-    tag = hashlib.sha1(json.dumps([FEATURES, boosted.BOOSTED_PARAMS], sort_keys=True).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(json.dumps([FEATURES, fitted.BOOSTED_PARAMS], sort_keys=True).encode()).hexdigest()[:12]
     return f"{session.kept_path(spark, 'production_model', folder)}/{tag}"
 
 
-def production_model(spark: SparkSession, folder: str, renewed: PipelineModel | None = None) -> PipelineModel:
+def production_model(spark: SparkSession, folder: str, renewed: PriceModel | None = None) -> PriceModel:
     """The saved boosted model of daily forecasts; ``renewed`` takes its place."""
     path = production_path(spark, folder)
-    if renewed or not session.path_exists(spark, f"{path}/metadata/_SUCCESS"):
-        (renewed or boosted_model(spark, folder)).write().overwrite().save(path)
-    return PipelineModel.load(path)
+    if renewed:
+        renewed.save(spark, path)
+        return renewed
+    return data.learned_or_loaded(spark, path, lambda: boosted_model(spark, folder))
 
 
-def leaf_budget_model(spark: SparkSession, folder: str) -> PipelineModel:
-    path = data.model_path(spark, folder, "leaf_budget", boosted.LEAF_BUDGET_PARAMS)
-    return data.fit_or_load(spark, path, lambda: boosted.fit_boosted(
-        data.fitting_rows(data.split_table(spark, folder)), FEATURES, LABEL, boosted.LEAF_BUDGET_PARAMS))
+def leaf_budget_model(spark: SparkSession, folder: str) -> PriceModel:
+    path = data.model_path(spark, folder, "leaf_budget", fitted.LEAF_BUDGET_PARAMS)
+    return data.learned_or_loaded(spark, path, lambda: fitted.fit_boosted(
+        *final_rows(spark, folder), FEATURES, LABEL, fitted.LEAF_BUDGET_PARAMS))
 
 
+#: The kernel learner's penalty is chosen on the latest so many train rows.
 KERNEL_TUNE_ROWS = 10_000
+KERNEL_PENALTIES = (0.1, 1.0, 10.0)
+
+
+def kernel_tuning_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, dict]:
+    """Written fitting table of the latest train rows, measured on the validation rows."""
+    st = data.split_table(spark, folder)
+    tail = st.where(F.col("split") == "train").orderBy(F.col("ts").desc(), F.col("area_code")).limit(KERNEL_TUNE_ROWS)
+    return data.learning_table(tail.unionByName(st.where(F.col("split") == "validation")))
 
 
-def kernel_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """Kernel learner tuned on the latest 10,000 train rows, refitted on train and validation."""
+def kernel_model(spark: SparkSession, folder: str) -> PriceModel:
+    """Kernel learner with the penalty that does best on validation rows, fitted on train and validation rows."""
     def fit():
-        st = data.split_table(spark, folder)
-        train = st.where(F.col("split") == "train")
-        tail = train.orderBy(F.col("ts").desc(), F.col("area_code")).limit(KERNEL_TUNE_ROWS)
-        val = st.where(F.col("split") == "validation")
-        return kernel.fit_kernel(data.fitting_rows(st), FEATURES, LABEL, tune_rows=tail, val_rows=val)
-    return data.fit_or_load(spark, data.model_path(spark, folder, "kernel", kernel.KERNEL_PARAMS), fit)
+        table, _ = kernel_tuning_rows(spark, folder)
+        at, tried = kernel.landmarks(table), [kernel.KERNEL_PARAMS | {"c": c} for c in KERNEL_PENALTIES]
+        errors = [f["errors"] for f in lockstep.run(table, len(FEATURES), kernel.regress,
+                                                    [{"params": p, "landmarks": at} for p in tried])]
+        best = min(zip(errors, range(len(tried))))[1]
+        return fitted.fit_kernel(*final_rows(spark, folder), FEATURES, LABEL, tried[best])
+    return data.learned_or_loaded(spark, data.model_path(spark, folder, "kernel", kernel.KERNEL_PARAMS), fit)
 
 
-def _predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def _predict(model: PriceModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*KEYS, LABEL, "pred")
 
 
@@ -165,7 +182,7 @@ def ensemble_mean(spark: SparkSession, folder: str) -> DataFrame:
                  kernel_model(spark, folder))
 
 
-def blend(test: DataFrame, boosted_fit: PipelineModel, leaf_fit: PipelineModel, kernel_fit: PipelineModel) -> DataFrame:
+def blend(test: DataFrame, boosted_fit: PriceModel, leaf_fit: PriceModel, kernel_fit: PriceModel) -> DataFrame:
     """Each model's predictions of the ``test`` rows, their unweighted mean and its absolute error."""
     out = test.select(*KEYS, *FEATURES, LABEL)
     for name, model in (("boosted", boosted_fit), ("leaf", leaf_fit), ("kernel", kernel_fit)):
@@ -182,6 +199,3 @@ def prediction_correlations(spark: SparkSession, folder: str) -> DataFrame:
     m = stats.correlation_matrix(e, ["_all"], ["pred_boosted", "pred_leaf", "pred_kernel"])
     return m.select(F.col("col_a").alias("model_a"), F.col("col_b").alias("model_b"), "corr")
 
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex

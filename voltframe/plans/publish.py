@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from voltframe import session
 from voltframe.functions import times
 from voltframe.models.data import FEATURES
+from voltframe.models.fitted import PriceModel
 from voltframe.plans import inference, modeling
 from voltframe.sources import forecast_json
 from voltframe.sources.tables import Tables
@@ -43,7 +44,7 @@ def forecast_records(scored: DataFrame, run_info: DataFrame) -> DataFrame:
     return rec.withColumn("ts_text", times.iso_local_text("ts", "tz")).withColumn("timestamp", F.col("ts_text"))
 
 
-def publish(t: Tables, serving: DataFrame, model: PipelineModel, name: str) -> DataFrame:
+def publish(t: Tables, serving: DataFrame, model: PipelineModel | PriceModel, name: str) -> DataFrame:
     """Scores serving rows and writes each run's document in place of its earlier one; returns the records."""
     scored = model.transform(modeling.align_features(serving, FEATURES))
     rec = session.written(forecast_records(scored, inference.runs(t)), f"{name}-records")

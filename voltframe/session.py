@@ -49,6 +49,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def append(df: DataFrame, path: str) -> None:
+    """Adds the rows of ``df`` to a small shared table; writers at the same time don't disturb each other."""
+    df.coalesce(1).write.parquet(f"{path}/{uuid.uuid4().hex[:12]}")
+
+
+def appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows that ``append`` has put under ``path`` so far, none where there is no such folder."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
 def kept_path(spark: SparkSession, name: str, folder: str) -> str:
     """The one place where results called ``name`` of the landed ``folder`` live, whatever lands there later."""
     return f"{checkpoint_root(spark)}/{name}/{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:20]}"
