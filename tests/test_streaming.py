@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import defaultdict
+from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -162,6 +163,30 @@ def test_the_newest_document_wins_even_without_rows_and_replays_change_nothing(s
     assert shown() == [(2, 3, 3.0)]
 
 
+def response(payload_id, fetch_day, hours, value):
+    """A grid response made up for the test: one record for each hour of the fifth of March."""
+    records = ",".join(f'{{"startTime":"2024-03-05T{h:02d}:00:00Z","endTime":"","value":{value}}}' for h in hours)
+    at = dt.datetime(2024, 3, fetch_day, 6, tzinfo=UTC)
+    return payload_id, "AA", 1, at, at, at, 200, f'{{"data":[{records}]}}'
+
+
+def test_the_latest_fetch_wins_and_nothing_piles_up(spark, scratch):
+    folder = landed(spark, scratch / "responses")
+    spark.createDataFrame([(1, "wind", "MW", 3, "")], SCHEMAS["datasets"]).write.mode("overwrite").parquet(f"{folder}/datasets.parquet")
+    land = lambda rows: spark.createDataFrame(rows, SCHEMAS["grid_payloads"]).coalesce(1).write.mode("append").parquet(
+        f"{folder}/grid_payloads.parquet")
+    shown = lambda: {r.ts.hour: (r.value, r.fetched_at.day) for r in payloads.stream_grid_payload_ingest(spark, folder).collect()}
+    land([response(1, 1, [1, 2, 3], 10.0), response(2, 1, [1], 20.0), response(9, 1, [], 0.0)])
+    assert shown() == {1: (15.0, 1), 2: (10.0, 1), 3: (10.0, 1)}
+    for day in range(2, 5):  # every fetch revises two of the hours
+        land([response(10 * day, day, [1, 2], float(day))])
+    land([response(1, 1, [1, 2, 3], 10.0)])  # an old response lands again
+    assert shown() == {1: (4.0, 4), 2: (4.0, 4), 3: (10.0, 1)}
+    base = payloads.session.state_path(spark, "stream_grid_payload_ingest", f"{folder}/grid_payloads.parquet", payloads.SIGNAL_SCHEMA)
+    assert upsert.read_table(spark, f"{base}/table", payloads.SIGNAL_SCHEMA).count() == 3
+    assert not (Path(base) / "checkpoint" / "signals" / "state").exists()
+
+
 def test_a_replayed_batch_replaces_its_own_totals(spark, scratch):
     path = str(scratch / "table")
     batch = spark.createDataFrame([("AA", "2024-01", 1, dt.datetime(2024, 1, 1), 5.0, 2)], exports.MEANS_SCHEMA)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from voltframe.functions import numbers, times
 from voltframe.operators import resample
 
 
-def area_price_rows(rows: DataFrame, areas: DataFrame) -> DataFrame:
+def area_price_rows(rows: DataFrame, areas: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Price rows of each area: map code equal to the area code exactly, time parsed as UTC."""
-    return (rows.select("map_code", numbers.nan_to_null("price").alias("price"),
+    return (rows.select("map_code", *keep, numbers.nan_to_null("price").alias("price"),
                         times.parse_utc_text("datetime_utc").alias("instant"))
                 .where(F.col("instant").isNotNull())
                 .join(areas.select(F.col("area_code").alias("map_code"), "tz"), "map_code")

@@ -35,6 +35,7 @@ SCHEMAS: dict[str, T.StructType] = {
                          ("site_name", S), ("content", S)),
     "forecast_docs": _schema(("doc_id", L), ("area_code", S), ("generated_at", TS), ("body", S)),
 }
+SCHEMAS["grid_run_archive"], SCHEMAS["weather_run_archive"] = SCHEMAS["grid_payloads"], SCHEMAS["weather_payloads"]
 
 
 class Tables:

@@ -30,7 +30,7 @@ def _replace_keys(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def maintain_hourly_means(spark: SparkSession, source: str, pattern: str, areas: DataFrame, target: str,
-                          checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint: str, files_per_batch: int = upsert.FILES_PER_BATCH) -> DataFrame:
     """Runs the stream of export files matching ``pattern`` under ``source`` to completion and returns the hourly means.
 
     The sum and count of each hour live in Spark's checkpointed state

@@ -14,54 +14,52 @@ from voltframe.streaming import upsert
 
 SIGNAL_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("area_code", T.StringType()), ("month", T.StringType()), ("signal", T.StringType()),
-    ("ts", T.TimestampType()), ("fetched_at", T.TimestampType()), ("total", T.DoubleType()), ("n_values", T.LongType())]])
-SKIPPED_SCHEMA = T.StructType([T.StructField("payload_id", T.LongType()), T.StructField("reason", T.StringType()),
-                               T.StructField("batch", T.LongType())])
+    ("ts", T.TimestampType()), ("fetched_at", T.TimestampType()), ("payload_id", T.LongType()), ("total", T.DoubleType()),
+    ("n_values", T.LongType())]])
 
 
 def _latest_fetch(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per area, signal and hour, the totals of the latest fetch; the batch's totals replace equal fetches."""
+    """Per area, signal and hour, the totals of the latest fetch's responses; one that comes again replaces itself."""
     keys = ["area_code", "signal", "ts"]
-    cur = current.join(batch.select(*keys, "fetched_at"), [*keys, "fetched_at"], "left_anti")
+    cur = current.join(batch.select(*keys, "payload_id"), [*keys, "payload_id"], "left_anti")
     both = cur.unionByName(batch)
     last = F.max("fetched_at").over(Window.partitionBy(*keys))
     return both.withColumn("_last", last).where("fetched_at = _last").drop("_last")
 
 
 def ingest_grid_payloads(spark: SparkSession, source: str, pattern: str, areas: DataFrame, datasets: DataFrame, target: str,
-                         skipped: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                         skipped: str, checkpoint: str, files_per_batch: int = upsert.FILES_PER_BATCH) -> DataFrame:
     """Runs the stream of landed grid responses under ``source`` to completion; returns the signal table.
 
-    Non-null record values are summed and counted per area, signal, hour
-    and fetch time in Spark's checkpointed state; every micro-batch's
-    updated totals are upserted so that, per hour, the latest fetch with a
-    value wins and equal fetch times are pooled.  A repeated landing of
-    the same response is a new payload id with the same fetch time and
-    values, so it leaves every mean unchanged.  Skipped responses are
-    counted per batch.
+    Every micro-batch sums and counts its non-null record values per area,
+    signal, hour and response, and merges them into the table, which keeps the
+    responses of the latest fetch with a value for each hour.  The stream
+    itself holds no state, and a batch that comes again changes nothing.
+    Skipped responses are listed beside the table.
     """
     stream = (spark.readStream.schema(SCHEMAS["grid_payloads"]).option("maxFilesPerTrigger", files_per_batch)
               .option("pathGlobFilter", pattern).parquet(source))
-    rec = payloads.grid_records(stream).where(F.col("value").isNotNull())
+    kept = ("payload_id", "area_code", "dataset_id", "fetched_at")
+    rec = payloads.grid_records(stream, keep=kept).where(F.col("value").isNotNull())
     rec = rec.join(areas.select("area_code", "tz"), "area_code").join(datasets.select("dataset_id", "signal"),
                                                                      "dataset_id")
-    totals = (rec.withColumn("ts", times.local_hour_start("start_time", "tz"))
-              .groupBy("area_code", "signal", "ts", "fetched_at")
-              .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_values")))
+    rec = rec.withColumn("ts", times.local_hour_start("start_time", "tz"))
 
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        upsert.upsert(batch.sparkSession, batch.withColumn("month", times.utc_month("ts")), target, SIGNAL_SCHEMA,
+        totals = (batch.groupBy("area_code", "signal", "ts", "fetched_at", "payload_id")
+                  .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_values")))
+        upsert.upsert(batch.sparkSession, totals.withColumn("month", times.utc_month("ts")), target, SIGNAL_SCHEMA,
                       ["area_code", "month"], _latest_fetch)
 
-    q1 = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
+    q1 = (rec.writeStream.foreachBatch(write_batch)
           .option("checkpointLocation", f"{checkpoint}/signals").trigger(availableNow=True).start())
-    skips = payloads.skipped_grid_payloads(stream).withColumn("batch", F.lit(None).cast("long"))
+    skips = payloads.skipped_grid_payloads(stream)
     q2 = (skips.writeStream.format("parquet").option("path", skipped)
           .option("checkpointLocation", f"{checkpoint}/skipped").trigger(availableNow=True).start())
     q1.awaitTermination()
     q2.awaitTermination()
-    return (upsert.read_table(spark, target, SIGNAL_SCHEMA)
-            .select("area_code", "signal", "ts", (F.col("total") / F.col("n_values")).alias("value"), "fetched_at"))
+    return (upsert.read_table(spark, target, SIGNAL_SCHEMA).groupBy("area_code", "signal", "ts", "fetched_at")
+            .agg((F.sum("total") / F.sum("n_values")).alias("value")).select("area_code", "signal", "ts", "value", "fetched_at"))
 
 
 def stream_grid_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +70,6 @@ def stream_grid_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                 f"{base}/skipped", f"{base}/checkpoint")
 
 
-def skipped_payload_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How many grid responses the stream skipped, per reason."""
-    t = Tables(spark, folder)
-    stream_grid_payload_ingest(spark, folder)
-    base = session.state_path(spark, "stream_grid_payload_ingest", t.path("grid_payloads"), SIGNAL_SCHEMA)
-    return spark.read.schema(SKIPPED_SCHEMA).parquet(f"{base}/skipped").groupBy("reason").count()
-
-
 DOCUMENT_SCHEMA = T.StructType([T.StructField(n, t) for n, t in [
     ("area_code", T.StringType()), ("month", T.StringType()), ("run_date", T.DateType()),
     ("generated_at", T.TimestampType()), ("doc_id", T.LongType()), ("body", T.StringType())]])
@@ -93,7 +83,7 @@ def _newest_document(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def keep_latest_documents(spark: SparkSession, source: str, pattern: str, areas: DataFrame, target: str, checkpoint: str,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = upsert.FILES_PER_BATCH) -> DataFrame:
     """Runs the stream of published documents to completion; returns the reporting table.
 
     Whole documents compete, so a newer one without rows still replaces an

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from voltframe import session
 
+#: Landed files that one micro-batch takes at most, so a backlog of small files goes through in few batches.
+FILES_PER_BATCH = 1000
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if session.path_exists(spark, path):
