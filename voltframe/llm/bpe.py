@@ -21,18 +21,16 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.llm.common import table
 from voltframe.llm.kept import Kept
-from voltframe.llm.tokens import load, portions
+from voltframe.llm.tokens import COMMON, byte_letters, load, portions
 
 TOKENIZER = "byte_bpe_50k.json"
-#: Texts of letters below this one are split by a pattern of plain character lists, which is several times faster.
-COMMON = "\u0250"
-
 
 def stretch_pattern(letters: str, numbers: str, spaces: str) -> str:
     """How byte-level tokenizers split a text: contractions, words, numbers, marks and white space."""
@@ -45,13 +43,6 @@ _ANY_TEXT = regex.compile(stretch_pattern(*_CLASSES))
 _LETTER, _NUMBER, _SPACE = map(regex.compile, _CLASSES)
 
 
-def byte_letters() -> dict[str, int]:
-    """The letter that vocabulary files write for each byte: printable ones stand for themselves."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Vocabulary:
     """Tokens and merges of a byte-level BPE file, ready for encoding by prefixes."""
 
@@ -198,10 +189,11 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text that the ids stand for; bytes that form no character become U+FFFD."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bytes_of = vocabulary(tokenizer).bytes.__getitem__
+        held = vocabulary(tokenizer).bytes
+        bytes_of = [held.get(i, b"") for i in range(max(held) + 1)].__getitem__
         for batch in batches:
-            texts = [b"".join(map(bytes_of, ids.values.tolist() if ids.values is not None else [])).decode("utf-8", "replace")
-                     for ids in batch["ids"]]
+            ids, ends = batch["ids"].flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(batch["ids"])).tolist()
+            texts = [b"".join(map(bytes_of, ids[a:b])).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
 

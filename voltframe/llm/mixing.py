@@ -140,9 +140,10 @@ def mixed_documents(docs: DataFrame, weights=WEIGHTS, max_repeats: int = MAX_REP
     times = (decided.where("size > 0").groupBy("doc_id", "source", "digest")
              .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")).where("times > 0"))
     d, t = docs.alias("d"), times.alias("t")
+    repeat = "_".join(["repeat", *docs.columns])  # a name that no column of the documents has
     return (d.join(t, F.col("d.doc_id").eqNullSafe(F.col("t.doc_id")) & F.col("d.source").eqNullSafe(F.col("t.source"))
                    & (F.xxhash64("d.text") == F.col("t.digest")))
-            .select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.times"))).alias("_repeat")).drop("_repeat"))
+            .select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.times"))).alias(repeat)).drop(repeat))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

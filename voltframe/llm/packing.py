@@ -14,13 +14,14 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from math import gcd
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.llm.common import running_total, spread, staged, table
-from voltframe.llm.tokens import WordIds, portions, store
+from voltframe.llm.tokens import portions, word_ids
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
@@ -37,12 +38,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     end = int(END_OF_DOCUMENT).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = store(WordIds, tokenizer)
+        words = word_ids(tokenizer)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for a, b in portions(texts):
                 rows = []
-                for doc_id, ids in zip(batch["doc_id"].iloc[a:b], words.encode(texts[a:b])):
+                for doc_id, ids in zip(batch["doc_id"].iloc[a:b], map(words.encode, texts[a:b])):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                         part = ids[at:at + 4 * capacity]
@@ -124,11 +125,16 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` (doc_id, piece, start, length, ...; a written table) with sequence_id and offset.
 
     The plan has a few rows per length, so it is broadcast at any size of the
-    corpus.  Ties and repeated rows get ranks of their own.
+    corpus.  Ties and repeated rows get ranks of their own.  Sequences are
+    numbered in steps of the golden ratio, so every stretch of them holds long
+    and short pieces, and with them the sources, in their shares of the whole.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    planned = plan_sequences(counts, capacity)
+    total = max((sequence + -(-(last - first) // each) for _, first, last, each, sequence, _ in planned), default=1)
+    step = next(n for n in range(max(1, round(total * 0.6180339887)), 2 * total + 2) if gcd(n, total) == 1)
     plan = pieces.sparkSession.createDataFrame(
-        plan_sequences(counts, capacity),
+        planned,
         "length long, first long, last long, each long, sequence long, offset_there long")
     ranked = running_total(pieces.withColumn("_mixed", spread("doc_id", "piece", "ids_crc32")), "length", F.lit(1),
                            ["_mixed", "doc_id", "piece"], "_rank", sum(counts.values()))
@@ -137,7 +143,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return (ranked.join(p, (ranked["length"] == p["length"]) & (F.col("_rank") >= F.col("first"))
                         & (F.col("_rank") < F.col("last")))
             .select(*[ranked[c] for c in pieces.columns],
-                    (F.col("sequence") + F.floor(inside / F.col("each"))).alias("sequence_id"),
+                    ((F.col("sequence") + F.floor(inside / F.col("each"))) * step % total).alias("sequence_id"),
                     (F.col("offset_there") + inside % F.col("each") * ranked["length"]).alias("offset")))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.llm.common import table
-from voltframe.llm.tokens import TokenCounts, portions, store
+from voltframe.llm.tokens import TokenCounts, portions
 from voltframe.session import checkpoint_root, path_exists
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -48,12 +48,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = LIMIT
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = store(TokenCounts, tokenizer)
+        counts = TokenCounts(tokenizer, version)
         for batch in batches:
             held = batch["text"].tolist()
             for a, b in portions(held):
                 yield pd.DataFrame({"tokenizer": version, "digest": batch["digest"].iloc[a:b],
-                                    "n_tokens": counts.count(held[a:b])})
+                                    "n_tokens": list(map(counts.count, held[a:b]))})
 
     missing = (texts.select(digest, "text").join(_known(spark, cache, version), "digest", "left_anti")
                .dropDuplicates(["digest"]))

@@ -1,8 +1,8 @@
-"""Token ids and token counts of texts, each distinct word encoded once per task.
+"""Token ids and token counts of texts, each distinct stretch of a text encoded once.
 
-Both tokenizers split a text into stretches that they encode on their own.  A
-task therefore keeps the tokens of the stretches it has met and joins them,
-which gives exactly what encoding the whole text gives.
+Both tokenizers split a text into stretches that they encode on their own.  The
+tokens of stretches met lately are kept, within a bound, and joined, which
+gives exactly what encoding the whole text gives.
 """
 
 from __future__ import annotations
@@ -12,100 +12,92 @@ import re
 import struct
 from functools import lru_cache
 
-#: Stretches in each of the two stores of a task.  When the newer one is full, it replaces the older one;
-#: stretches that come up again move back, so frequent ones stay and memory is bounded.
-KEPT = 500_000
-#: Longer stretches are encoded each time.
-KEPT_CHARS = 64
+import regex
+
+from voltframe.llm.kept import Kept
+
+#: Texts of letters below this one are split by a pattern of plain character lists, which is several times faster.
+COMMON = "\u0250"
+_LETTERS, _NUMBERS, _SPACES = ("".join(re.escape(c) for c in map(chr, range(ord(COMMON))) if regex.match(kind, c))
+                               for kind in (r"\p{L}", r"\p{N}", r"\p{White_Space}"))
+#: White space as tokenizers know it; Python's own class also holds the control characters U+001C to U+001F.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 @lru_cache(maxsize=2)
-def load(path: str):
+def load(path: str, version: str = ""):
+    """The tokenizer of a file; another ``version`` of the file is loaded anew."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     return Tokenizer.from_file(path)
 
 
-class _Store:
-    def __init__(self, path: str):
-        self.tokenizer = load(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.kept: dict = {"": self.value([])}
-        self.older: dict = {}
+def byte_letters() -> dict[str, int]:
+    """The letter that vocabulary files write for each byte: printable ones stand for themselves."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
 
-    def value(self, ids):
-        raise NotImplementedError
+def _special(tokenizer) -> list[str]:
+    return [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
-    def learn(self, stretches: set) -> None:
-        if len(self.kept) > KEPT:
-            self.older, self.kept = self.kept, {"": self.value([])}
-        self.long = []
-        self.add(stretches - self.kept.keys())
 
-    def add(self, missing: set) -> None:
-        self.kept.update((x, self.older[x]) for x in missing if x in self.older)
-        new = [x for x in missing if x not in self.older]
-        for x, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.kept[x] = self.value(e.ids)
+class WordIds:
+    """Ids, as little-endian 32-bit numbers, of a tokenizer that reads lower-case words and drops white space."""
 
-        self.long += [x for x in new if len(x) > KEPT_CHARS]
+    PIECE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_SPACES}{_LETTERS}{_NUMBERS}]+")
+    WORD = re.compile(f"[^{SPACE}]+")
 
-    def forget_long(self) -> None:
-        for x in self.long:
-            del self.kept[x]
+    def __init__(self, path: str):
+        self.tokenizer = load(path)
+        self.special = _special(self.tokenizer)
+        self.letters = {b: c for c, b in byte_letters().items()}
+        self.pieces, self.words = Kept(self._piece), Kept(self._whole, 50_000)
+
+    def _piece(self, piece: str) -> bytes:
+        if not piece.isalpha():
+            return self._whole(piece)
+        found = self.tokenizer.model.tokenize(piece if piece.isascii() else "".join(map(self.letters.get, piece.encode())))
+        return struct.pack(f"<{len(found)}I", *[t.id for t in found])
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
+    def encode(self, text: str) -> bytes:
+        if any(s in text for s in self.special):
+            return self._whole(text)
+        if text.isascii() or max(text) < COMMON:
+            return b"".join(map(self.pieces.__getitem__, self.PIECE.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, self.WORD.findall(text)))
 
-class WordIds(_Store):
-    """Ids, as little-endian 32-bit numbers, of a tokenizer that drops white space."""
 
-    #: Marks that close a word and have ids of their own.
-    CLOSING = ".,;:!?"
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The encoder of a worker, with the stretches that earlier tasks have met."""
+    return WordIds(path)
 
-    def value(self, ids):
-        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def add(self, missing: set) -> None:
-        """Words of plain letters are encoded once for either case and any closing marks."""
-        made = {}
-        for x in missing:
-            head = x.rstrip(self.CLOSING)
-            if len(x) <= KEPT_CHARS and head.isascii() and head.isalpha() and not (x == head and x.islower()):
-                made[x] = head.lower(), x[len(head):]
-        super().add({p for pair in made.values() for p in pair if p not in self.kept} | (missing - made.keys()))
-        self.kept.update((x, self.kept[head] + self.kept[tail]) for x, (head, tail) in made.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self.learn(set().union(*split))
-        out = [b"".join(map(self.kept.__getitem__, words)) for words in split]
-        self.forget_long()
-        return out
-
-
-class TokenCounts(_Store):
+class TokenCounts:
     """Token counts of a byte-level tokenizer that keeps a space with the word after it."""
 
-    STRETCH = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+    STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+    def __init__(self, path: str, version: str = ""):
+        self.tokenizer = load(path, version)
+        self.special = _special(self.tokenizer)
+        self.kept = Kept(self._whole)
 
-    def value(self, ids):
-        return len(ids)
+    def _whole(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def count(self, texts: list[str]) -> list[int]:
+    def count(self, text: str) -> int:
         # White space before a special token is split another way, so such texts are encoded whole.
-        whole = [any(s in t for s in self.special) for t in texts]
-        split = [[] if w else self.STRETCH.findall(t) for t, w in zip(texts, whole)]
-        self.learn(set().union(*split))
-        out = [len(self.tokenizer.encode(t, add_special_tokens=False).ids) if w
-               else sum(map(self.kept.__getitem__, stretches))
-               for t, w, stretches in zip(texts, whole, split)]
-        self.forget_long()
-        return out
-
-
-@lru_cache(maxsize=4)
-def store(kind: type, path: str) -> _Store:
-    return kind(path)
+        if any(s in text for s in self.special):
+            return self._whole(text)
+        return sum(map(self.kept.__getitem__, self.STRETCH.findall(text)))
 
 
 def portions(texts: list, chars: int = 2_000_000):

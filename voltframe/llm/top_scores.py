@@ -79,14 +79,16 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
         return spark.createDataFrame([], schema)
 
     def innermost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Distances of the k + 1 vectors nearest to each pivot."""
-        best = pd.DataFrame({"cell": [], "away": []})
+        """Distances of the k + 1 vectors nearest to each pivot; copies of a row count once, as none may be a query's own."""
+        best = pd.DataFrame({"cell": [], "vec_id": [], "away": []})
         for batch in nearest(batches):
-            best = pd.concat([best, batch[["cell", "away"]]]).sort_values("away").groupby("cell").head(k + 1)
-        yield best.astype({"cell": "int32", "away": "float64"})
+            best = (pd.concat([best, batch[["cell", "vec_id", "away"]]]).sort_values("away", ascending=False)
+                    .drop_duplicates(["cell", "vec_id"], keep="first").groupby("cell").tail(k + 1))
+        yield best.astype({"cell": "int32", "vec_id": "int64", "away": "float64"})
 
     order = Window.partitionBy("cell").orderBy("away")
-    inner = (vectors.mapInPandas(innermost, "cell int, away double").withColumn("place", F.row_number().over(order))
+    inner = (vectors.mapInPandas(innermost, "cell int, vec_id long, away double").groupBy("cell", "vec_id")
+             .agg(F.max("away").alias("away")).withColumn("place", F.row_number().over(order))
              .where(F.col("place") <= k + 1).select("cell", "away").toPandas())
     cells = np.array(sorted(reach))
     radius = np.array([reach[c] for c in cells])
