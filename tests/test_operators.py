@@ -3,12 +3,13 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltframe.functions import features, numbers, times
-from voltframe.operators import align, dedupe, fill, resample, stats, windows
+from voltframe.operators import align, dedupe, fill, quantiles, resample, stats, windows
 
 UTC = dt.timezone.utc
 
@@ -221,3 +222,25 @@ def test_complete_hours_fills_gaps_per_key(spark):
     want = sorted([("a", h + dt.timedelta(hours=i), v) for i, v in enumerate([1.0, None, None, 4.0, None])]
                   + [("b", h, 7.0), ("c", h + dt.timedelta(hours=2), None)])
     assert got == want
+
+
+def test_quantiles_of_any_values_equal_sorting(spark):
+    rng = np.random.default_rng(4)
+    groups = {"a": rng.normal(0, 1, 3000), "b": np.repeat([5.0, 5.0, 7.0], 400), "c": np.array([3.0]), "d": rng.lognormal(0, 4, 501),
+              "e": np.array([1e300, -1e300, 0.0, 2.0])}
+    rows = [(g, float(x)) for g, values in groups.items() for x in values] + [("a", None), ("f", None)]
+    shares = [0.0, 0.05, 0.25, 0.5, 0.9, 1.0]
+    found = quantiles.exact_quantiles(spark.createDataFrame(rows, "g string, x double"), ["g"], "x", shares).collect()
+    assert {r.g: r.n for r in found} == {g: len(x) for g, x in groups.items()}
+    for r in found:
+        assert r.quantiles == pytest.approx(np.quantile(groups[r.g], shares).tolist(), rel=1e-12)
+
+
+def test_density_equals_the_sum_of_all_kernels(spark):
+    rng = np.random.default_rng(5)
+    values = np.concatenate([rng.normal(0, 1, 700), rng.normal(9, 0.1, 300), [60.0]])
+    df = spark.createDataFrame([("k", float(x)) for x in values], "key string, r double")
+    found = stats.gaussian_density(df, ["key"], "r", 200).orderBy("point").toPandas()
+    h = values.std(ddof=1) * len(values) ** -0.2
+    direct = np.exp(-((found.x.to_numpy()[:, None] - values) / h) ** 2 / 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
+    assert np.abs(found.density - direct).max() < 1e-9

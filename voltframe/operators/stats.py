@@ -5,10 +5,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.operators import ranking
+from voltframe.operators import quantiles, ranking
+
+QUARTILES = (0.25, 0.5, 0.75)
+#: Terms of the series for the kernels of an interval; what is left out is below 1e-11 of a kernel's height.
+TERMS = 14
 
 
 def stack_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "column_name",
@@ -32,11 +37,12 @@ def missing_summary(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) ->
 def describe_columns(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and linear quartiles of non-null values."""
     long = stack_columns(df, keys, cols).where(F.col("value").isNotNull())
-    q = F.percentile("value", [0.25, 0.5, 0.75])
-    return (long.groupBy(*keys, "column_name")
+    group = [*keys, "column_name"]
+    q = quantiles.exact_quantiles(long, group, "value", QUARTILES, "q").drop("n")
+    return (long.groupBy(*group)
                 .agg(F.count("value").alias("n"), F.avg("value").alias("mean"),
-                     F.stddev_samp("value").alias("std"), F.min("value").alias("min"), q.alias("q"),
-                     F.max("value").alias("max"))
+                     F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+                .join(q, group)
                 .select(*keys, "column_name", "n", "mean", "std", "min", F.col("q")[0].alias("q25"),
                         F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max"))
 
@@ -84,7 +90,7 @@ def target_correlations(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
 def box_statistics(long: DataFrame, group: Sequence[str], value: str = "value") -> DataFrame:
     """Quartiles and whiskers (furthest values within 1.5 IQR of the box) per group."""
     v = long.where(F.col(value).isNotNull())
-    q = (v.groupBy(*group).agg(F.count(value).alias("n"), F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"))
+    q = (quantiles.exact_quantiles(v, group, value, QUARTILES, "_q")
           .select(*group, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                   F.col("_q")[2].alias("q3")))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
@@ -128,10 +134,11 @@ def equal_width_histogram(df: DataFrame, keys: Sequence[str], value: str, bins:
 def gaussian_density(df: DataFrame, keys: Sequence[str], value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from least to greatest value, per key.
 
-    Bandwidth follows Scott's rule, sd * n^(-1/5).  Each row adds its
-    kernel at all grid points in the map stage; a partial aggregate then
-    sums them per key and point before the shuffle, so the shuffle carries
-    at most ``points`` rows per key and task.  Keys with fewer than two
+    Bandwidth follows Scott's rule, sd * n^(-1/5).  Values are pooled in
+    intervals of about 0.7 bandwidths.  The sum of the kernels of an interval
+    is a series in the powers of their distances from its middle (the fast
+    Gauss transform), so each interval is described by ``TERMS`` sums and only
+    intervals, not values, meet the grid points.  Keys with fewer than two
     values or zero deviation give no rows.
     """
     v = df.where(F.col(value).isNotNull())
@@ -139,16 +146,23 @@ def gaussian_density(df: DataFrame, keys: Sequence[str], value: str, points: int
            .agg(F.count(value).alias("n"), F.stddev_samp(value).alias("s"), F.min(value).alias("lo"),
                 F.max(value).alias("hi"))
            .where((F.col("n") >= 2) & (F.col("s") > 0))
-           .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-           .withColumn("step", (F.col("hi") - F.col("lo")) / (points - 1)))
-    norm = 1.0 / math.sqrt(2.0 * math.pi)
-    grid_x = F.col("lo") + (F.col("point") - 1) * F.col("step")
-    contrib = (v.join(st, list(keys))
-                .select(*keys, F.col(value).alias("_r"), "h", "lo", "step", "n",
+           .select(*keys, "n", "lo", ((F.col("hi") - F.col("lo")) / (points - 1)).alias("step"),
+                   (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h")))
+    unit = F.col("h") * math.sqrt(2.0)  # kernels are exp(-t^2) in this unit
+    placed = (v.join(st, list(keys)).withColumn("_u", (F.col(value) - F.col("lo")) / unit)
+               .withColumn("_cell", F.floor(F.col("_u") * 2)).withColumn("_d", F.col("_u") - (F.col("_cell") + 0.5) / 2))
+    powers = [F.sum(F.pow("_d", F.lit(float(k)))) / math.factorial(k) for k in range(TERMS)]
+    cells = placed.groupBy(*keys, "n", "lo", "step", "h", "_cell").agg(F.array(*powers).alias("_m"))
+    # Coefficients of t^j: each power sum times its Hermite polynomial.
+    hermite = [np.polynomial.hermite.herm2poly([0] * k + [1]) for k in range(TERMS)]
+    series = F.array(*[sum((F.col("_m")[k] * float(hermite[k][j]) for k in range(j, TERMS, 2)), F.lit(0.0))
+                       for j in reversed(range(TERMS))])
+    met = (cells.select(*keys, "n", "lo", "step", "h", "_cell", series.alias("_series"),
                         F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-                .withColumn("x", grid_x)
-                .withColumn("k", F.exp(-F.pow((F.col("x") - F.col("_r")) / F.col("h"), 2) / 2) * norm / F.col("h")))
-    return (contrib.groupBy(*keys, "point")
-                   .agg(F.first("x").alias("x"), F.sum("k").alias("_sum"), F.first("n").alias("n"))
-                   .select(*keys, F.col("point").cast("int").alias("point"), "x",
-                           (F.col("_sum") / F.col("n")).alias("density")))
+                .withColumn("x", F.col("lo") + (F.col("point") - 1) * F.col("step"))
+                .withColumn("_t", (F.col("x") - F.col("lo")) / unit - (F.col("_cell") + 0.5) / 2)
+                .withColumn("_near", F.abs("_t") < 8))
+    kernels = F.exp(-F.col("_t") * F.col("_t")) * F.aggregate("_series", F.lit(0.0), lambda total, c: total * F.col("_t") + c)
+    density = F.sum(F.when(F.col("_near"), kernels).otherwise(0.0)) / (F.first("n") * F.first("h") * math.sqrt(2.0 * math.pi))
+    return (met.groupBy(*keys, "point").agg(F.first("x").alias("x"), density.alias("density"))
+               .select(*keys, F.col("point").cast("int").alias("point"), "x", "density"))
