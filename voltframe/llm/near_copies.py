@@ -82,7 +82,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = [t or b"" for t in batch["body"]]
         for a, b in portions(texts):
-            if len(hashes) > 200_000:
+            if len(hashes) > 150_000:
                 hashes.clear()
             sets = shingle_sets(texts[a:b], hashes)
             out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "n_shingles": [len(s) for s in sets]})

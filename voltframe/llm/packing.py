@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.llm.common import running_total, spread, staged, table
-from voltframe.llm.tokens import portions, word_ids
+from voltframe.llm.tokens import WordIds, portions
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, with
     end = int(END_OF_DOCUMENT).to_bytes(4, "little")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(tokenizer)
+        words = WordIds(tokenizer)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for a, b in portions(texts):

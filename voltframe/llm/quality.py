@@ -86,7 +86,7 @@ class Measure:
 
     def __call__(self, text: bytes) -> tuple[list[int], np.ndarray, np.ndarray]:
         """Plain counts, character-class histogram and common-word histogram (the last bin: other words)."""
-        if len(self.hashes) > 500_000:
+        if len(self.hashes) > 150_000:
             self.hashes.clear()
         words = text.split()
         h = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
@@ -133,20 +133,22 @@ def _measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch.drop(columns="body"), out], axis=1)
 
 
-def references(measured: DataFrame) -> np.ndarray:
-    """One summed histogram per language, over all rows of (lang, facts, histogram) that pass the plain counts."""
+def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Summed histogram per language of the texts that pass the plain counts."""
+    for batch in batches:
+        fine = (batch["n_words"] >= LEAST_WORDS) & (100 * batch["n_repeat_words"] <= MOST_REPEATED_PERCENT * batch["n_words"])
+        for lang, rows in batch[fine].groupby("lang"):
+            total = sum(np.frombuffer(h, "<i4").astype(np.int64) for h in rows["histogram"])
+            yield pd.DataFrame({"lang": lang, "bin": np.arange(len(total)), "n": total})
+
+
+_SUMS = "lang string, bin long, n long"
 
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for lang, rows in batch.groupby("lang"):
-                total = sum(np.frombuffer(h, "<i4").astype(np.int64) for h in rows["histogram"])
-                yield pd.DataFrame({"lang": lang, "bin": np.arange(len(total)), "n": total})
 
-    fine = measured.where(f"lang is not null and n_words >= {LEAST_WORDS} and "
-                          f"100 * n_repeat_words <= {MOST_REPEATED_PERCENT} * n_words")
-    sums = (fine.select("lang", "histogram").mapInPandas(summed, "lang string, bin long, n long")
-            .groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas())
-    return sums.pivot(index="lang", columns="bin", values="n").to_numpy(float).reshape(-1, len(CLASSES) + WORD_BINS)
+def references(sums: DataFrame) -> np.ndarray:
+    """One histogram per language, over all rows of ``sums`` (lang, bin, n)."""
+    held = sums.groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas()
+    return held.pivot(index="lang", columns="bin", values="n").to_numpy(float).reshape(-1, len(CLASSES) + WORD_BINS)
 
 
 def verdict(usual: np.ndarray):
@@ -172,13 +174,13 @@ def judge(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     return measured.select("doc_id", *[f.split()[0] for f in _FACTS.split(", ")], failed.alias("base_failed"),
-                           verdict(references(measured))("n_words", "n_repeat_words", "histogram").alias("kept"))
+                           verdict(references(measured.mapInPandas(_summed, _SUMS)))("n_words", "n_repeat_words", "histogram").alias("kept"))
 
 
 def of_good_quality(docs: DataFrame) -> DataFrame:
     """``docs`` that are kept; texts are read twice rather than shuffled."""
     body = docs.select("lang", F.col("text").cast("binary").alias("body"))
-    usual = references(body.mapInPandas(_measured, f"lang string, {_FACTS}, histogram binary"))
+    usual = references(body.mapInPandas(lambda batches: _summed(_measured(batches)), _SUMS))
 
     @F.pandas_udf("boolean")
     def keep(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

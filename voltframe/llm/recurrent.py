@@ -11,7 +11,7 @@ SPAN = 16
 #: Zero bytes fill up shorter words and leave no trace in the states.
 PAD = 0
 #: Words whose labels a task keeps; a full store is emptied, so memory stays bounded.
-KEPT = 200_000
+KEPT = 100_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -48,7 +48,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, limit: int = LIMIT
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = TokenCounts(tokenizer, version)
+        counts = TokenCounts(tokenizer)
         for batch in batches:
             held = batch["text"].tolist()
             for a, b in portions(held):

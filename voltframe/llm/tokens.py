@@ -1,8 +1,8 @@
-"""Token ids and token counts of texts, each distinct stretch of a text encoded once.
+"""Token ids and token counts of texts, each distinct stretch of a text encoded once per task.
 
-Both tokenizers split a text into stretches that they encode on their own.  The
-tokens of stretches met lately are kept, within a bound, and joined, which
-gives exactly what encoding the whole text gives.
+Both tokenizers split a text into stretches that they encode on their own.  A
+task keeps the tokens of stretches met lately, within a bound, and joins them,
+which gives exactly what encoding the whole text gives.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-from functools import lru_cache
 
 import regex
 
@@ -24,9 +23,8 @@ _LETTERS, _NUMBERS, _SPACES = ("".join(re.escape(c) for c in map(chr, range(ord(
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
-@lru_cache(maxsize=2)
-def load(path: str, version: str = ""):
-    """The tokenizer of a file; another ``version`` of the file is loaded anew."""
+def load(path: str):
+    """The tokenizer of a file.  It lives as long as the task that uses it, so workers that wait hold no memory."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -74,19 +72,13 @@ class WordIds:
         return b"".join(map(self.words.__getitem__, self.WORD.findall(text)))
 
 
-@lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    """The encoder of a worker, with the stretches that earlier tasks have met."""
-    return WordIds(path)
-
-
 class TokenCounts:
     """Token counts of a byte-level tokenizer that keeps a space with the word after it."""
 
     STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-    def __init__(self, path: str, version: str = ""):
-        self.tokenizer = load(path, version)
+    def __init__(self, path: str):
+        self.tokenizer = load(path)
         self.special = _special(self.tokenizer)
         self.kept = Kept(self._whole)
 
