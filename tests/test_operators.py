@@ -6,7 +6,6 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltframe.functions import features, numbers, times
 from voltframe.operators import align, dedupe, fill, quantiles, resample, stats, windows

@@ -40,14 +40,6 @@ def enrich_left(base: DataFrame, keys: Sequence[str], *frames: DataFrame) -> Dat
     return out
 
 
-def align_outer(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
-    """Frames side by side over the union of their times."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, list(keys), "full")
-    return out
-
-
 def combine_first(primary: DataFrame, fallback: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Union of rows and columns where a non-null primary cell wins over the fallback."""
     p_cols = [c for c in primary.columns if c not in keys]

@@ -25,8 +25,3 @@ def rank_by_score(df: DataFrame, keys: Sequence[str], score: str, name: str, asc
     s = F.col(score).asc_nulls_last() if ascending else F.col(score).desc_nulls_last()
     w = Window.partitionBy(*keys).orderBy(s, F.col(name).asc())
     return df.withColumn(rank, F.row_number().over(w))
-
-
-def sort_by_time(df: DataFrame, ts: str = "ts", ascending: bool = True) -> DataFrame:
-    """Time order for output."""
-    return df.orderBy(F.col(ts).asc() if ascending else F.col(ts).desc())
