@@ -34,6 +34,36 @@ def test_near_copies_equal_all_pairs(corpus, corpus_rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i in sets if group[i] == i)
 
 
+def test_sketches_never_differ_in_more_bits_than_sets():
+    rng = np.random.default_rng(4)
+    for size in (1, 20, 300, 4000):
+        shared = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+        for extra in (0, 1, 7, size):
+            a, b = (np.unique(np.append(shared, rng.integers(0, 2 ** 63, extra, dtype=np.uint64))) for _ in range(2))
+            differing = sum(int(x).bit_count() for x in (near_copies.sketch(a) ^ near_copies.sketch(b)).view(np.uint64))
+            assert differing <= len(np.setxor1d(a, b)) and (extra == 0) <= (differing == 0)
+
+
+def test_versions_about_the_limit_equal_all_pairs(spark):
+    """Made-up versions of one text, most pairs of which are just above or just below the limit."""
+    rng = np.random.default_rng(9)
+    base, rows = [f"w{i}" for i in range(200)], []
+    for doc_id in range(150):
+        words = list(base)
+        for at in rng.choice(200, rng.integers(2, 9), replace=False):
+            words[at] = f"v{doc_id}x{at}"
+        rows.append((doc_id, " ".join(words)))
+    sets, group = [shingles(text) for _, text in rows], list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    assert 1 < len(set(group)) < len(group)
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
 def test_rows_without_id_are_no_copies(spark):
     rows = [(None, "a b c d e f"), (None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

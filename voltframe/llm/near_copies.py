@@ -9,13 +9,16 @@ All such pairs meet; at a similarity of exactly 0.75 about one pair in
 Work stays near-linear in large groups.  Texts with the same set count as one
 node.  The nodes that share a key are first compared with its most copied one
 only; then nodes of a key that are still in different components are compared
-with each other, unless their overlap with that most copied node already rules
-a link out.
+with each other.  Full sets are compared only where sizes, sketches of the
+sets and their overlap with that most copied node all allow a link.  These are
+bounds, not estimates, so no link is lost to them.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,8 +34,8 @@ from voltframe.llm.tokens import portions
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BLOCKS, WIDTH = 12, 5
-#: Signatures further apart than this belong to similar sets once in 100,000 pairs.
-FAR = 30
+#: Bits of a sketch; each shingle flips one of them.
+SKETCH_BITS = 512
 _MIX = np.random.default_rng(20240701).integers(1, 2 ** 63, (BLOCKS * WIDTH, 2), dtype=np.uint64) | np.uint64(1)
 
 
@@ -75,8 +78,18 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Which of ``SKETCH_BITS`` bits an odd number of shingles flips.
+
+    Shingles that two sets share cancel out, so the sketches differ in at
+    most as many bits as there are shingles in only one of the sets.
+    """
+    flips = np.bincount((shingles >> np.uint64(7) & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Set size, set digest, index keys and packed signature of each text."""
+    """Set size, set digest, index keys and sketch of each text."""
     hashes = _WordHashes()
     drops = [[j for j in range(WIDTH) if j != i] for i in range(WIDTH)]
     for batch in batches:
@@ -87,7 +100,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sets = shingle_sets(texts[a:b], hashes)
             out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b].to_numpy(), "n_shingles": [len(s) for s in sets]})
             out["set_id"] = [hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets]
-            columns = {"keys": [None] * len(sets), "packed": [None] * len(sets)}
+            columns = {"keys": [None] * len(sets), "sketch": [None] * len(sets)}
             full = np.flatnonzero(out["n_shingles"].to_numpy())
             if len(full):
                 signs = signatures([sets[i] for i in full]).astype(np.int64)
@@ -97,10 +110,8 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     keys[:, :, i] = np.arange(BLOCKS) * WIDTH + i
                     for j in rest:
                         keys[:, :, i] = keys[:, :, i] << 14 | blocks[:, :, j]
-                nibbles = (signs & 15).reshape(len(full), 4, -1)
-                packed = (nibbles << (4 * np.arange(nibbles.shape[2]))).sum(axis=2)
-                for i, k, p in zip(full, keys.reshape(len(full), -1), packed):
-                    columns["keys"][i], columns["packed"][i] = k, p
+                for i, k in zip(full, keys.reshape(len(full), -1)):
+                    columns["keys"][i], columns["sketch"][i] = k, sketch(sets[i])
             yield out.assign(**{name: pd.Series(held, dtype=object) for name, held in columns.items()})
 
 
@@ -120,15 +131,10 @@ def _common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch[["a", "b", "na", "nb"]].assign(common=common)
 
 
-def _distance(a: str, b: str) -> Column:
-    """Number of differing symbols of two packed signatures."""
-    total = F.lit(0)
-    for i in range(4):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        for shift in (1, 2):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        total = total + F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
-    return total
+def _apart(a: str, b: str) -> Column:
+    """Number of differing bits of two sketches."""
+    return functools.reduce(operator.add, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i]))
+                                           for i in range(SKETCH_BITS // 64)))
 
 
 def _may_link(common: Column, a: Column, b: Column) -> Column:
@@ -145,10 +151,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("body"))
     described = staged(source.mapInPandas(
-        _describe, "doc_id long, n_shingles long, set_id binary, keys array<long>, packed array<long>"), "copies-signed")
+        _describe, "doc_id long, n_shingles long, set_id binary, keys array<long>, sketch array<long>"), "copies-signed")
     nodes = staged(described.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.count("*").alias("copies"), F.first("n_shingles").alias("n"),
-        F.first("keys").alias("keys"), F.first("packed").alias("packed")), "copies-sets")
+        F.first("keys").alias("keys"), F.first("sketch").alias("sketch")), "copies-sets")
     keyed = nodes.select(F.explode("keys").alias("key"), "node", "copies")
     met = (keyed.groupBy("key").agg(F.count("*").alias("size"), F.max(F.struct("copies", -F.col("node"))).alias("lead"))
            .where("size > 1").select("key", (-F.col("lead.col2")).alias("leader")))
@@ -157,7 +163,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     needed = members.select("node").distinct()
     sets = staged(source.join(needed, source["doc_id"] == needed["node"]).select("node", "body")
                   .mapInPandas(_sets_of, "node long, shingles binary"), "copies-shingles")
-    facts = nodes.select("node", "n", "packed")
+    facts = nodes.select("node", "n", "sketch")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Sizes and overlap of the full sets of pairs (a, b, na, nb)."""
@@ -165,8 +171,11 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                 .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
                 .mapInPandas(_common, "a long, b long, na long, nb long, common long"))
 
-    def close(pair: str = "pa", other: str = "pb") -> Column:
-        return _may_link(F.least("na", "nb"), F.col("na"), F.col("nb")) & (_distance(pair, other) <= FAR)
+    def close() -> Column:
+        """Whether sizes and sketches allow a link.  Sets that differ in d shingles share (na + nb - d) / 2."""
+        na, nb = F.col("na"), F.col("nb")
+        return (_may_link(F.least("na", "nb"), na, nb)
+                & (_apart("pa", "pb") * (100 + SIMILARITY_PERCENT) <= (100 - SIMILARITY_PERCENT) * (na + nb)))
 
     stars = (members.where("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
              .join(facts.toDF("a", "na", "pa"), "a").join(facts.toDF("b", "nb", "pb"), "b").where(close())
@@ -185,9 +194,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                                            F.count("*").alias("size")).where("low < high and size > 2").select("key"))
     rest = placed.join(open_keys, "key").where("node <> leader")
     x = rest.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"),
-                    F.col("packed").alias("pa"), F.col("shared").alias("sa"))
+                    F.col("sketch").alias("pa"), F.col("shared").alias("sa"))
     y = rest.select("key", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"),
-                    F.col("packed").alias("pb"), F.col("shared").alias("sb"))
+                    F.col("sketch").alias("pb"), F.col("shared").alias("sb"))
     most = F.least("sa", "sb") + F.least(F.col("na") - F.col("sa"), F.col("nb") - F.col("sb"))
     possible = F.col("sa").isNull() | F.col("sb").isNull() | _may_link(most, F.col("na"), F.col("nb"))
     crossing = (x.join(y, (x["key"] == y["key"]) & (F.col("ca") < F.col("cb")) & close() & possible)
