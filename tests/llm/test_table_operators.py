@@ -1,6 +1,7 @@
 """Mixing, sharding, url rules and top scores against plain versions on small tables."""
 
 import collections
+import itertools
 import random
 
 import pytest
@@ -110,6 +111,36 @@ def test_mined_rules_judge_other_urls(spark):
     assert [got[60]["verdict"], got[61]["verdict"]] == ["block", "allow"] and got[60]["mined_rule"] == "path de"
 
 
+def test_mined_verdicts_equal_all_combinations(spark):
+    """Every combination of up to three tokens is counted for made-up urls; the surest one that fits decides."""
+    rng = random.Random(8)
+    pages = [(i, f"http://{rng.choice('xyz')}.{end}/{start}" + "/".join(rng.sample(["ab", "cd", "ef", "gh", "both/ways"], 3)))
+             for i, (end, start) in enumerate([("com", "de/"), ("com", "fr/"), ("net", "")] * 60)]
+    df = spark.createDataFrame(pages, "page_id long, url string")
+    got = {r["page_id"]: r for r in urls.filter_urls(df).collect()}
+    found = {r[0]: set(r[1]) for r in df.select(
+        "page_id", urls.tokens(F.col("url"), urls.host_of(F.col("url")), urls.path_of(F.col("url")))).collect()}
+    counts, judged = collections.Counter(), [i for i in got if got[i]["rule"]]
+    for i in judged:
+        for size in (1, 2, 3):
+            for part in itertools.combinations(sorted(found[i]), size):
+                counts[part, got[i]["verdict"]] += 1
+                counts[part, None] += 1
+    for i in set(got) - set(judged):
+        fits = [(counts[part, v] / counts[part, None], counts[part, v], v) for size in (1, 2, 3)
+                for part in itertools.combinations(sorted(found[i]), size) for v in ("allow", "block")
+                if counts[part, v] >= max(1, urls.SUPPORT * len(judged)) and counts[part, v] >= urls.CONFIDENCE * counts[part, None]]
+        assert got[i]["verdict"] == (max(fits)[2] if fits else urls.OTHERWISE)
+
+
+def test_many_shared_words_are_mined_at_once(spark):
+    """Thirty words in every url make a billion combinations, but all of them say the same."""
+    shared = "/".join(f"word{chr(97 + i // 6)}{chr(97 + i % 6)}" for i in range(30))
+    pages = [(i, f"http://h{i}.com/{('de', 'fr')[i % 2]}/{shared}") for i in range(400)] + [(400, "http://h.net/de/wordaa")]
+    got = {r["page_id"]: r for r in urls.filter_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()}
+    assert got[400]["verdict"] == "block" and got[400]["mined_rule"] == "path de"
+
+
 def test_top_scores_equal_all_products(spark):
     rng = random.Random(3)
     rows = [(i, [rng.choice([-1.5, -0.25, 0.5, 1.0]) for _ in range(6)]) for i in range(400)]

@@ -64,16 +64,42 @@ def tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.coalesce(found, tag("host ", suffixes(host)))))
 
 
-def mine(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
+def always_together(labelled: DataFrame, support: float = SUPPORT) -> dict[str, str]:
+    """Frequent tokens that occur in just the same urls as another one, each with the first such token.
+
+    Such tokens make the same rules, but each more of them doubles the number
+    of combinations to mine.  Sets of urls are compared by 128-bit digests.
+    Frequent tokens are at most the tokens of a url over the support, so few
+    reach the driver.
+    """
+    least = support * labelled.count()
+    kinds = labelled.groupBy("tokens").agg(F.count("*").alias("urls"))
+    frequent = (kinds.select(F.explode("tokens").alias("token"), "urls", F.xxhash64("tokens").alias("x"),
+                             F.xxhash64(F.lit(1), "tokens").alias("y"))
+                .groupBy("token").agg(F.sum("urls").alias("urls"), F.bit_xor("x").alias("x"), F.bit_xor("y").alias("y"))
+                .where(F.col("urls") >= least))
+    groups = frequent.groupBy("urls", "x", "y").agg(F.array_sort(F.collect_list("token")).alias("same")).where("size(same) > 1")
+    return {token: r["same"][0] for r in groups.collect() for token in r["same"][1:]}
+
+
+def merged(tokens: Column, first: dict[str, str]) -> Column:
+    """``tokens`` with each one replaced by the token that stands for it in ``first``."""
+    if not first:
+        return tokens
+    known = F.create_map(*[F.lit(x) for pair in first.items() for x in pair])
+    return F.array_distinct(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(known, t), t)))
+
+
+def mine(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE, longest: int = TOKENS) -> DataFrame:
     """Rules (antecedent, verdict, confidence, support) from rows of tokens and verdict.
 
-    A rule goes when one with fewer of its tokens and the same verdict is at
-    least as sure.
+    Rules combine up to ``longest`` tokens.  A rule goes when one with fewer of
+    its tokens and the same verdict is at least as sure.
     """
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit("verdict "), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     rules = staged(model.associationRules.where(
-        F.startswith(F.col("consequent")[0], F.lit("verdict ")) & (F.size("antecedent") <= TOKENS)).select(
+        F.startswith(F.col("consequent")[0], F.lit("verdict ")) & (F.size("antecedent") <= longest)).select(
         F.array_sort("antecedent").alias("antecedent"), F.expr("substring(consequent[0], 9)").alias("verdict"),
         "confidence", "support"), "url-rules")
     token = F.explode("antecedent").alias("token")
@@ -91,6 +117,8 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     A null url, or one without ``://``, has an empty host and path.  Urls that
     no rule of either kind fits are allowed.  Urls with the same tokens are
     judged once, so a host with a third of all pages costs no more than another.
+    Where tokens always occur together in judged urls, mined_rule names the
+    first of them, and any of them fits.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     parsed = (pages.select("page_id", host.alias("host"), path.alias("path"), "url")
@@ -98,6 +126,8 @@ def filter_urls(pages: DataFrame, rules=RULES) -> DataFrame:
               .select("page_id", "host", "path", F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("given"),
                       tokens(F.col("url"), F.col("host"), F.col("path")).alias("tokens")))
     parsed = staged(parsed, "url-tokens")
+    first = always_together(parsed.where("given is not null"))
+    parsed = parsed.withColumn("tokens", merged(F.col("tokens"), first))
     mined = staged(mine(parsed.where("given is not null").select("tokens", F.col("given").alias("verdict"))), "url-mined")
     # Frequent tokens are at most the tokens of a url over the support, so this list stays short.
     useful = [r[0] for r in mined.select(F.explode("antecedent")).distinct().collect()]
