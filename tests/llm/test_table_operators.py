@@ -156,3 +156,19 @@ def test_top_scores_equal_all_products(spark):
     assert sorted(map(tuple, got.collect())) == want
     assert top_scores.top_scores(vectors.limit(0), vectors.limit(0)).count() == 0
     assert top_scores.top_scores(vectors.where("vec_id < 4"), vectors.where("vec_id = 0")).count() == 3
+
+
+def test_vectors_are_written_once_however_many_groups_ask(spark, monkeypatch):
+    written, staged = {}, top_scores.staged
+
+    def counted(df, name):
+        out = staged(df, name)
+        written[name] = out.count()
+        return out
+
+    monkeypatch.setattr(top_scores, "staged", counted)
+    rng = random.Random(5)
+    vectors = spark.createDataFrame([(i, [float(rng.randint(-99, 99)) for _ in range(8)]) for i in range(2000)],
+                                    "vec_id long, v array<double>").coalesce(2)
+    assert top_scores.top_scores(vectors, vectors.where("vec_id % 5 = 0")).count() == 4000
+    assert max(written.values()) == 2000

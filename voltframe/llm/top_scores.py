@@ -1,9 +1,9 @@
 """Exact highest inner products by a Voronoi join.
 
 Vectors are grouped by their nearest pivot.  From summaries of the groups
-follows, for each group of queries, a score that at least k candidates reach
-with every one of its queries.  Only vectors that can reach that score with
-some query of the group are sent to it, and the group is solved where it lies.
+follows, for each query, a score that at least k candidates reach.  The query
+is sent to those groups that can hold a vector with such a score, and is
+compared with their vectors where they lie.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ K = 10
 SCALE = 1024
 #: One pivot for so many queries, and how many at most.
 QUERIES_PER_PIVOT, MOST_PIVOTS = 64, 1024
+#: Copies of queries for each vector, at most, when every group needs every query.
+COPIES = 4
 #: Queries and vectors that one task compares at a time.
-QUERY_BLOCK, VECTOR_BLOCK = 1024, 8192
+QUERY_BLOCK, VECTOR_BLOCK = 8192, 8192
 
 
 def whole_numbers(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -56,11 +58,11 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     than ``k`` all are returned; without queries nothing is.
     """
     spark = vectors.sparkSession
-    schema = "query_id long, rank int, vec_id long, score long"
     width, n = vectors.select(F.coalesce(F.max(F.size("v")), F.lit(0)), F.count("*")).first()
-    if not n:
-        return spark.createDataFrame([], schema)
-    wanted = min(MOST_PIVOTS, -(-queries.count() // QUERIES_PER_PIVOT))
+    asked = queries.count()
+    if not n or not asked:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    wanted = min(MOST_PIVOTS, -(-asked // QUERIES_PER_PIVOT), max(1, COPIES * n // asked))
     sample = (vectors.where(spread("vec_id") <= F.lit(4.0 * wanted / n * 2.0 ** 62)).limit(wanted).collect()
               or vectors.take(1))
     pivots = np.unique(_matrix([r["v"] for r in sample], width), axis=0)
@@ -72,60 +74,52 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
             cell = (lengths ** 2 - 2 * x @ pivots.T).argmin(axis=1)
             yield batch.assign(cell=cell, away=np.linalg.norm(x - pivots[cell], axis=1))
 
-    grouped = "vec_id long, v array<double>, cell int, away double"
-    asked = staged(queries.dropDuplicates(["vec_id"]).mapInPandas(nearest, grouped), "top-queries")
-    reach = {r["cell"]: r["reach"] for r in asked.groupBy("cell").agg(F.max("away").alias("reach")).collect()}
-    if not reach:
-        return spark.createDataFrame([], schema)
-
-    def innermost(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Distances of the k + 1 vectors nearest to each pivot; copies of a row count once, as none may be a query's own."""
-        best = pd.DataFrame({"cell": [], "vec_id": [], "away": []})
-        for batch in nearest(batches):
-            best = (pd.concat([best, batch[["cell", "vec_id", "away"]]]).sort_values("away", ascending=False)
-                    .drop_duplicates(["cell", "vec_id"], keep="first").groupby("cell").tail(k + 1))
-        yield best.astype({"cell": "int32", "vec_id": "int64", "away": "float64"})
-
+    placed = staged(vectors.mapInPandas(nearest, "vec_id long, v array<double>, cell int, away double"), "top-vectors")
+    sizes = placed.groupBy("cell").agg(F.max("away").alias("radius")).toPandas()
+    cells, radius = sizes["cell"].to_numpy(), sizes["radius"].to_numpy()
+    # The k + 1 vectors nearest to each pivot; copies of a row count once, as all of them may be a query's own.
     order = Window.partitionBy("cell").orderBy("away")
-    inner = (vectors.mapInPandas(innermost, "cell int, vec_id long, away double").groupBy("cell", "vec_id")
-             .agg(F.max("away").alias("away")).withColumn("place", F.row_number().over(order))
+    inner = (placed.groupBy("cell", "vec_id").agg(F.max("away").alias("away")).withColumn("place", F.row_number().over(order))
              .where(F.col("place") <= k + 1).select("cell", "away").toPandas())
-    cells = np.array(sorted(reach))
-    radius = np.array([reach[c] for c in cells])
     at, away = inner["cell"].to_numpy(), inner["away"].to_numpy()
-    # A query within `radius` of its pivot and a vector `away` from its own score at least this.
-    least = (pivots[cells] @ pivots[at].T - lengths[cells, None] * away - radius[:, None] * (lengths[at] + away))
-    enough = np.sort(least, axis=1)[:, -(k + 1)] if least.shape[1] > k else np.full(len(cells), -np.inf)
     slack = 1e-9 * (1 + np.abs(pivots).max()) ** 2 * width
 
-    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each vector, once for every group of queries in which it can be among the best."""
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query with the groups that can hold one of its best vectors."""
         for batch in batches:
-            x = _matrix(batch["v"], width)
-            most = x @ pivots[cells].T + np.linalg.norm(x, axis=1)[:, None] * radius
-            row, group = np.nonzero(most >= enough - slack)
-            yield pd.DataFrame({"cell": cells[group], "vec_id": batch["vec_id"].to_numpy()[row],
-                                "v": batch["v"].to_numpy()[row]})
-
-    sent = staged(vectors.mapInPandas(send, "cell int, vec_id long, v array<double>"), "top-vectors")
-    blocks = lambda df, size, name: df.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
-    parts = staged(blocks(asked, QUERY_BLOCK, "qs").join(blocks(sent, VECTOR_BLOCK, "xs"), "cell"), "top-blocks")
-    part = lambda of: F.pmod(F.xxhash64("vec_id"), F.col(of))
+            for a in range(0, len(batch), 256):
+                some = batch.iloc[a:a + 256]
+                q = _matrix(some["v"], width)
+                products, length = q @ pivots.T, np.linalg.norm(q, axis=1)[:, None]
+                # A vector `away` from its pivot differs from it by at most that much times the query's length.
+                least = products[:, at] - length * away
+                enough = np.partition(least, -(k + 1), axis=1)[:, -(k + 1)] if len(at) > k else np.full(len(q), -np.inf)
+                near = products[:, cells] + length * radius >= enough[:, None] - slack * (1 + length)
+                yield some[["vec_id", "v"]].assign(cells=[cells[n] for n in near])
+
+    # Vectors stay in their groups and the fewer queries travel; only their numbers of groups leave Python.
+    sent = staged(queries.dropDuplicates(["vec_id"]).mapInPandas(choose, "vec_id long, v array<double>, cells array<int>"),
+                  "top-queries").select("vec_id", "v", F.explode("cells").alias("cell"))
+    parts = staged(sent.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("qs")).join(
+        placed.groupBy("cell").agg(F.ceil(F.count("*") / VECTOR_BLOCK).alias("xs")), "cell"), "top-blocks")
+    part = lambda of: F.pmod(F.xxhash64("vec_id", "v"), F.col(of))
     every = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
-    left = asked.join(parts, "cell").select("cell", part("qs").alias("q"), every("xs").alias("x"), "vec_id", "v")
-    right = sent.join(parts, "cell").select("cell", every("qs").alias("q"), part("xs").alias("x"), "vec_id", "v")
+    left = sent.join(parts, "cell").select("cell", part("qs").alias("q"), every("xs").alias("x"), "vec_id", "v")
+    right = placed.join(parts, "cell").select("cell", every("qs").alias("q"), part("xs").alias("x"), "vec_id", "v")
 
     def solve(q: pd.DataFrame, x: pd.DataFrame) -> pd.DataFrame:
-        x = x.sort_values("vec_id")
-        ids, out = x["vec_id"].to_numpy(), []
-        vectors_here = _matrix(x["v"], width)
-        for a in range(0, len(q), 128):
-            some = q.iloc[a:a + 128]
-            for query, scores in zip(some["vec_id"], _products(_matrix(some["v"], width), vectors_here)):
-                other = ids != query
-                best = np.argsort(-scores[other], kind="stable")[:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[other][best], "score": scores[other][best]}))
-        return pd.concat(out) if out and len(x) else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        out = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")]
+        ids, asking = x["vec_id"].to_numpy(), q["vec_id"].to_numpy()
+        vectors_here, queries_here = _matrix(x["v"], width), _matrix(q["v"], width)
+        for a in range(0, len(q) if len(x) else 0, 128):
+            scores = _products(queries_here[a:a + 128], vectors_here)
+            own = asking[a:a + 128, None] == ids
+            scores[own] = np.iinfo(np.int64).min
+            best = np.partition(scores, -k, axis=1)[:, -k, None] if len(ids) > k else np.iinfo(np.int64).min
+            row, column = np.nonzero((scores >= best) & ~own)
+            found = pd.DataFrame({"query_id": asking[a + row], "vec_id": ids[column], "score": scores[row, column]})
+            out.append(found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k))
+        return pd.concat(out)
 
     found = (left.groupBy("cell", "q", "x").cogroup(right.groupBy("cell", "q", "x"))
              .applyInPandas(solve, "query_id long, vec_id long, score long"))
