@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from voltframe.llm import bpe
@@ -38,3 +39,11 @@ def test_ids_that_form_no_character_decode_like_the_tokenizer(spark, tokenizers_
     encoded = spark.createDataFrame(list(enumerate(ids)), "doc_id long, ids array<int>")
     found = {r.doc_id: r.text for r in bpe.decode_ids(encoded, path).collect()}
     assert found == {i: tokenizer.decode(x, skip_special_tokens=False) for i, x in enumerate(ids)}
+
+
+def test_large_batches_are_decoded_in_parts():
+    ids = [[n] * n for n in (0, 3, 4, 0, 9, 1, 0)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(7)), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+    parts = [p["ids"].to_pylist() for p in bpe._parts(batch, 5)]
+    assert [x for p in parts for x in p] == ids and len(parts) == 3
+    assert not list(bpe._parts(batch.slice(0, 0), 5))

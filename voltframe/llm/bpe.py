@@ -43,16 +43,29 @@ _ANY_TEXT = regex.compile(stretch_pattern(*_CLASSES))
 _LETTER, _NUMBER, _SPACE = map(regex.compile, _CLASSES)
 
 
+def token_bytes(held: dict) -> dict[int, bytes]:
+    """The bytes that each id of a tokenizer file stands for, special tokens included."""
+    byte_of = byte_letters()
+    return ({i: bytes(byte_of[c] for c in t) for t, i in held["model"]["vocab"].items()}
+            | {t["id"]: t["content"].encode() for t in held["added_tokens"]})
+
+
+@lru_cache(maxsize=1)
+def bytes_by_id(path: str) -> list[bytes]:
+    """Bytes of all ids in order.  Decoding needs no more, and this takes a small part of a vocabulary's memory."""
+    held = token_bytes(json.loads(Path(path).read_text(encoding="utf-8")))
+    return [held.get(i, b"") for i in range(max(held) + 1)]
+
+
 class Vocabulary:
     """Tokens and merges of a byte-level BPE file, ready for encoding by prefixes."""
 
     def __init__(self, path: str):
         held = json.loads(Path(path).read_text(encoding="utf-8"))
-        model, byte_of = held["model"], byte_letters()
+        model = held["model"]
         ids = model["vocab"]
-        self.bytes = {i: bytes(byte_of[c] for c in t) for t, i in ids.items()}
+        self.bytes = token_bytes(held)
         self.special = {t["content"]: t["id"] for t in held["added_tokens"]}
-        self.bytes.update((i, t.encode()) for t, i in self.special.items())
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         #: Order of the merge that makes a token of two others, by the pair; and by token, with its two parts.
         self.order = {(ids[a], ids[b]): n for n, (a, b) in enumerate(pairs)}
@@ -185,16 +198,22 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
             .mapInArrow(encode, "doc_id long, ids array<int>"))
 
 
+def _parts(batch: pa.RecordBatch, most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``most`` ids, so that few of them are Python numbers at a time."""
+    part = np.cumsum(pc.list_value_length(batch["ids"]).to_numpy(zero_copy_only=False)) // most
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text that the ids stand for; bytes that form no character become U+FFFD."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = vocabulary(tokenizer).bytes
-        bytes_of = [held.get(i, b"") for i in range(max(held) + 1)].__getitem__
-        for batch in batches:
-            ids, ends = batch["ids"].flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(batch["ids"])).tolist()
+        bytes_of = bytes_by_id(tokenizer).__getitem__
+        for part in (part for batch in batches for part in _parts(batch)):
+            ids, ends = part["ids"].flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(part["ids"])).tolist()
             texts = [b"".join(map(bytes_of, ids[a:b])).decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
