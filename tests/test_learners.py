@@ -35,6 +35,16 @@ def test_trees_use_up_their_leaves_and_predict_held_rows():
         assert error == pytest.approx(model["errors"][-1]) and error < 0.6 * np.abs(rows.y[rows.held]).mean()
 
 
+def test_a_tree_takes_about_as_many_questions_as_it_is_deep():
+    rows = block(1600)
+    edges = [np.unique(np.quantile(rows.x[:, k], np.arange(1, 32) / 32)).tolist() for k in range(WIDTH)]
+    fit = {"params": fitted.BOOSTED_PARAMS, "edges": edges, "rounds": 10, "patience": 50, "trees": [], "errors": []}
+    asked = []
+    model = lockstep.advance([trees.boost(rows, fit)], lambda sums: asked.append(1) or sums)[0]
+    assert sum(map(leaves, model["trees"])) > 250
+    assert len(asked) <= 10 * (fitted.BOOSTED_PARAMS["depth"] + 1) + 1
+
+
 def test_the_first_split_is_the_best_of_all():
     rows = block(80)
     model = boosted(rows, 1, leaves=2, row_share=1.1, column_share=1.0, l1=0.0, l2=0.5, least_rows=5)
