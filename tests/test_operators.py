@@ -243,3 +243,13 @@ def test_density_equals_the_sum_of_all_kernels(spark):
     h = values.std(ddof=1) * len(values) ** -0.2
     direct = np.exp(-((found.x.to_numpy()[:, None] - values) / h) ** 2 / 2).sum(axis=1) / (len(values) * h * np.sqrt(2 * np.pi))
     assert np.abs(found.density - direct).max() < 1e-9
+
+
+def test_filling_many_columns_sorts_a_series_once_each_way(spark):
+    cols = [f"c{n}" for n in range(9)]
+    rows = spark.createDataFrame([("a", 1, *[None] * 9), ("a", 2, *[4.0] * 9), ("a", 3, *[None] * 9), ("a", 4, *[8.0] * 9)],
+                                 "k string, t int, " + ", ".join(f"{c} double" for c in cols))
+    filled = fill.impute_gaps(rows, ["k"], "t", cols)
+    assert [tuple(r)[2:] for r in filled.orderBy("t").collect()] == [(v,) * 9 for v in (4.0, 4.0, 6.0, 8.0)]
+    plan = filled._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Window [") <= 3
