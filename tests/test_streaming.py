@@ -197,3 +197,18 @@ def test_a_replayed_batch_replaces_its_own_totals(spark, scratch):
     upsert.upsert(spark, other, path, exports.MEANS_SCHEMA, ["area_code", "month"], exports._replace_keys)
     assert before == {f: f.stat().st_mtime_ns for f in (scratch / "table").rglob("month=2024-01/*.parquet")}
     assert sorted(r.total for r in upsert.read_table(spark, path, exports.MEANS_SCHEMA).collect()) == [5.0, 5.0]
+
+
+def test_a_partition_is_written_as_one_file(spark, scratch):
+    path, hour = str(scratch / "table"), dt.datetime(2025, 1, 1)
+    rows = [(area, "2025-01", n, hour, 1.0, 1) for area in ("A", "B") for n in range(40)]
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # few rows would end up in one task
+    try:
+        for _ in range(2):
+            upsert.upsert(spark, spark.createDataFrame(rows, exports.MEANS_SCHEMA), path, exports.MEANS_SCHEMA,
+                          ["area_code", "month"], exports._replace_keys)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sorted(f.parent.parent.name for f in (scratch / "table").rglob("*.parquet")) == ["area_code=A", "area_code=B"]
+    assert upsert.read_table(spark, path, exports.MEANS_SCHEMA).count() == 80

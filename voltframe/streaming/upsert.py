@@ -43,7 +43,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructTyp
         for p in partitions:
             current = current.where(F.col(p).isin(sorted({r[p] for r in touched})))
         current = current.join(batch.select(*partitions).distinct(), list(partitions), "left_semi")
-        merged = merge(current, batch).select(*[f.name for f in schema.fields]).checkpoint(eager=True)
+        # Each partition goes to one task, which writes it as one file; otherwise every task would write a file to each.
+        merged = (merge(current, batch).select(*[f.name for f in schema.fields]).repartition(*partitions)
+                  .checkpoint(eager=True))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(*partitions).parquet(path))
     finally:
