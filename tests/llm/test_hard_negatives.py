@@ -50,3 +50,19 @@ def test_nodes_outside_the_window_are_skipped(monkeypatch):
     scores, _ = tree.search([x[0]], np.array([0]), np.array([0]), np.array([-np.inf]), np.array([np.inf]), True, 5)
     assert scores[0].tolist() == sorted(x[1:] @ x[0], reverse=True)[:5]
     assert sum(visited) < 2000
+
+
+def test_a_leaf_is_visited_at_most_twice_whatever_the_queries(monkeypatch):
+    import pandas as pd
+
+    x = np.random.default_rng(3).integers(-200, 200, (3000, 16)).astype(float)
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 64)
+    tree = hard_negatives.CoverTree(pd.DataFrame({"vec_id": range(3000), "label": 0, "v": list(x)}))
+    visits, visit = [], tree._visit
+    monkeypatch.setattr(tree, "_visit", lambda held, *rest: (visits.append(held[0]), visit(held, *rest)))
+    asked = np.arange(100)
+    scores, _ = tree.search(list(x[:100]), asked, np.zeros(100, int), np.full(100, -np.inf), np.full(100, np.inf), True, 3)
+    assert len(visits) <= 2 * len(tree.leaves)
+    products = x[:100] @ x.T
+    products[asked, asked] = -np.inf
+    assert np.array_equal(scores, -np.sort(-products, axis=1)[:, :3])

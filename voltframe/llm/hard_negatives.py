@@ -4,10 +4,11 @@ Candidates are dealt into blocks, and each block is indexed once by a cover
 tree.  An extra component gives all vectors of a block the same length, so
 they lie on a sphere and an inner product depends on an angle alone.  Every
 node holds a centre and the largest angle to anything below it; both bound the
-scores below the node.  A search goes down level by level, leaves out nodes
-whose scores lie outside the wanted window, and then visits leaves from the
-highest bound on until no other leaf can hold a better score.  Scores that
-count are computed exactly.
+scores below the node.  A search goes down level by level and leaves out nodes
+whose scores lie outside the wanted window.  Each query first visits the leaf
+with its highest bound.  Then every leaf is visited once, by all queries for
+which it can still hold a better score than those found.  Scores that count
+are computed exactly, once for all windows of an anchor.
 """
 
 from __future__ import annotations
@@ -114,25 +115,28 @@ class CoverTree:
             leaves += [self.leaves[level, n] for n in here]
             bounds.append(np.where(wanted, most, -np.inf)[:, here])
         bound = np.hstack(bounds)
-        visits = np.argsort(-bound, axis=1)
         scores, found = np.full((len(q), k), -np.inf), np.full((len(q), k), np.iinfo(np.int64).max)
-        for turn in range(len(leaves)):
-            leaf = visits[:, turn]
-            best = bound[np.arange(len(q)), leaf]
-            going_on = np.flatnonzero((best > -np.inf) & (best >= scores[:, -1]))
-            if not len(going_on):
-                break
-            for n in np.unique(leaf[going_on]):
-                some, at_once = going_on[leaf[going_on] == n], max(1, CELLS // len(leaves[n]))
+        first = bound.argmax(axis=1) if leaves else np.zeros(len(q), np.int64)
+        by_bound = np.argsort(-bound.max(axis=0, initial=-np.inf))
+        for asking in (lambda n: first == n, lambda n: first != n):
+            for n in by_bound:
+                some = np.flatnonzero(asking(n) & (bound[:, n] > -np.inf) & (bound[:, n] >= scores[:, -1]))
+                at_once = max(1, CELLS // len(leaves[n]))
                 for a in range(0, len(some), at_once):
                     self._visit(leaves[n], q, some[a:a + at_once], ids, labels, low, high, same_label, scores, found)
         return scores, found
 
     def _visit(self, held, q, some, ids, labels, low, high, same_label, scores, found) -> None:
         """Puts the best candidates of a leaf among those that the queries ``some`` have found so far."""
-        s = q[some] @ self.x[held].T
-        fits = ((self.labels[held] == labels[some, None]) == same_label) & (self.ids[held] != ids[some, None])
-        s[~(fits & (s >= low[some, None]) & (s <= high[some, None]))] = -np.inf
+        _, one, each = np.unique(ids[some], return_index=True, return_inverse=True)
+        s = (q[some[one]] @ self.x[held].T)[each]
+        fits = (s >= np.maximum(low[some], scores[some, -1])[:, None]) & (s <= high[some, None])
+        fits &= (self.labels[held] == labels[some, None]) == same_label
+        fits &= self.ids[held] != ids[some, None]
+        better = fits.any(axis=1)
+        if not better.any():
+            return
+        some, s = some[better], np.where(fits[better], s[better], -np.inf)
         k, rows = scores.shape[1], np.arange(len(some))
         all_scores, all_ids = [scores[some]], [found[some]]
         for _ in range(min(k, len(held))):
@@ -151,16 +155,18 @@ def best_scores(candidates: DataFrame, queries: DataFrame, same_label: bool, k:
     ``queries`` (query, vec_id, label, v, low, high) is a written table, and so
     is ``candidates``.  Each block of candidates meets each part of the
     queries in a task of its own, so memory is bounded for any number of either.
+    Queries with the same vec_id have the same vector and stay together.
     """
     blocks, parts = (max(1, -(-df.count() // size)) for df, size in ((candidates, TREE_ROWS), (queries, QUERY_ROWS)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda key, n: (spread(key) % n).cast("int")
     held = candidates.select("*", dealt("vec_id", blocks).alias("block"), every(parts).alias("part"))
-    asked = queries.select("*", every(blocks).alias("block"), dealt("query", parts).alias("part"))
+    asked = queries.select("*", every(blocks).alias("block"), dealt("vec_id", parts).alias("part"))
 
     def solve(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if held.empty or asked.empty:
             return pd.DataFrame({"query": [], "vec_id": [], "score": []}, dtype="int64")
+        asked = asked.sort_values("vec_id")
         scores, found = CoverTree(held).search(
             asked["v"].tolist(), asked["vec_id"].to_numpy(), asked["label"].to_numpy(), asked["low"].to_numpy(),
             asked["high"].to_numpy(), same_label, k)
