@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from voltframe.models import fitted, kernel, lockstep, trees, tuning
 
@@ -98,6 +99,16 @@ def test_many_tasks_fit_the_same_model_as_one(spark, scratch):
         assert [t["input"] for t in a["trees"]] == [t["input"] for t in b["trees"]]
 
 
+def test_fits_that_need_no_exchange_run_side_by_side(spark):
+    def start(rows, fit):
+        yield np.zeros(1)
+        return [fit["n"], len(rows.y), TaskContext.get().taskAttemptId()]
+
+    table = spark.createDataFrame([([0.5], 1.0, False, n) for n in range(9)], "x array<double>, y double, held boolean, mixed long")
+    found = lockstep.run(table, 1, start, [{"n": n} for n in range(4)])
+    assert [f[:2] for f in found] == [[n, 9] for n in range(4)] and len({f[2] for f in found}) == 4
+
+
 def test_the_kernel_learner_reaches_the_exact_optimum():
     """With every row as a landmark, its loss meets the lower bound that a solver of the dual problem gives."""
     rows = block(90)
