@@ -46,14 +46,15 @@ def test_a_tree_takes_about_as_many_questions_as_it_is_deep():
     assert len(asked) <= 10 * (fitted.BOOSTED_PARAMS["depth"] + 1) + 1
 
 
-def test_leaves_at_the_depth_limit_are_not_asked_for():
+def test_leaves_at_the_depth_limit_are_asked_for_totals_only():
     rows = block(1600)
     edges = [np.unique(np.quantile(rows.x[:, k], np.arange(1, 32) / 32)).tolist() for k in range(WIDTH)]
     params = fitted.BOOSTED_PARAMS | {"depth": 3, "leaves": 8, "row_share": 1.1}
     fit = {"params": params, "edges": edges, "rounds": 10, "patience": 50, "trees": [], "errors": []}
     asked = []
-    model = lockstep.advance([trees.boost(rows, fit)], lambda sums: asked.append(1) or sums)[0]
-    assert max(map(leaves, model["trees"])) == 8 and len(asked) <= 10 * 3 + 1
+    model = lockstep.advance([trees.boost(rows, fit)], lambda sums: asked.append(sums.size) or sums)[0]
+    assert max(map(leaves, model["trees"])) == 8 and len(asked) == 10 * 4 + 1
+    assert max(asked[3::4]) <= 4 * 3 * trees.BINS
     x, y = rows.x[~rows.held], rows.y[~rows.held]
     first, weight = trees.predict(model["trees"][:1], x), 1 / np.sqrt(y * y + trees.SMOOTH ** 2)
     for value in np.unique(first):
