@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from voltframe import session
 from voltframe.functions import features, numbers, times
 from voltframe.operators import align, dedupe, fill, quantiles, resample, stats, windows
 
@@ -70,6 +71,20 @@ def test_hourly_means_keep_empty_hours(spark):
     assert values_of(out) == [15, None, 40]
 
 
+def test_larger_tables_deal_their_series_to_more_tasks(spark, scratch, monkeypatch):
+    path = str(scratch / "readings")
+    rows = [(f"k{n % 40}", dt.datetime(2024, 1, 1 + n // 40, 0, 0), float(n), "UTC") for n in range(400)]
+    spark.createDataFrame(rows, "key string, instant timestamp, v double, tz string").coalesce(1).write.parquet(path)
+    few = session.series_tasks(spark, [path, str(scratch / "absent")])
+    monkeypatch.setattr(session, "SERIES_BYTES", 50)
+    many = session.series_tasks(spark, [path])
+    assert few == spark.sparkContext.defaultParallelism and many > few
+    df = spark.read.parquet(path)
+    dealt = resample.hourly_means(df, ["key"], "instant", "tz", ["v"], tasks=many)
+    assert dealt.rdd.getNumPartitions() == many
+    assert sorted(map(str, dealt.collect())) == sorted(map(str, resample.hourly_means(df, ["key"], "instant", "tz", ["v"]).collect()))
+
+
 def test_local_hour_start_in_half_hour_zone_and_fall_back(spark):
     rows = [(dt.datetime(2024, 7, 1, 3, 40), "Asia/Kolkata"), (dt.datetime(2024, 10, 27, 0, 10), "Europe/Helsinki"),
             (dt.datetime(2024, 10, 27, 1, 10), "Europe/Helsinki")]
