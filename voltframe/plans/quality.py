@@ -56,7 +56,9 @@ def quarantine_bad_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Writes clean and set-aside export rows to their own tables; returns set-aside counts per file."""
     t = Tables(spark, folder)
     session.checkpoint_root(spark)
-    classified = classify_rows(t.grid_export_rows, t.areas, t.datasets).checkpoint(eager=True)
+    # Most rows are unique, so grouping them where they are read would hold whole files in memory.
+    dealt = t.grid_export_rows.repartition(session.series_tasks(spark, [t.path("grid_export_rows")]), *ROW_COLUMNS)
+    classified = classify_rows(dealt, t.areas, t.datasets).checkpoint(eager=True)
     base = session.derived_table_path(spark, "quarantine", folder, [t.path(n) for n in
                                                                     ("grid_export_rows", "areas", "datasets")])
     clean, aside = split_rows(classified)
